@@ -1,0 +1,50 @@
+"""Approximate heavy hitters with mergeable Misra-Gries summaries.
+
+Each partition summarises its items into at most ``m`` counters (exact local
+counts, then the Misra-Gries prune: subtract the (m+1)-th largest count and
+keep what stays positive). Summaries are merged by adding counters per item in
+one small aggregation. Every estimate is a lower bound within N / (m + 1) of
+the true count, with N all occurrences, so no exact global count of every
+distinct item is ever shuffled.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarise(col: str, m: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        for b in batches:
+            vc = b[col].value_counts(dropna=True)
+            for item, c in vc.items():
+                counts[item] = counts.get(item, 0) + int(c)
+            if len(counts) > 4 * m:
+                counts = _prune(counts, m)
+        counts = _prune(counts, m)
+        yield pd.DataFrame({"item": list(counts.keys()), "c": list(counts.values())},
+                           columns=["item", "c"]).astype({"c": "int64"})
+    return run
+
+
+def _prune(counts: dict, m: int) -> dict:
+    if len(counts) <= m:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[m]
+    return {k: v - cut for k, v in counts.items() if v > cut}
+
+
+def heavy_hitters(df: DataFrame, col: str, k: int, eps: float) -> DataFrame:
+    """Up to k items with estimated counts within eps * N of their true counts."""
+    m = int(math.ceil(2.0 / eps))
+    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
+        _summarise(col, m), "item string, c long")
+    merged = summaries.groupBy("item").agg(F.sum("c").alias("n"))
+    return (merged.orderBy(F.desc("n"), F.asc("item")).limit(k)
+            .select(F.col("item").alias(col), F.col("n").cast("bigint").alias("n")))
