@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodlens.functions import text as tx
 from moodlens.functions.porter import stem_column
 from moodlens.operators import corpus, sampling
+from moodlens.plans import sqltext as _q
 from moodlens.plans.common import stop_words
 from moodlens.session import job_folder
 from moodlens.sources.tables import table
@@ -135,3 +136,44 @@ def split_stratified(spark: SparkSession, root: str, train_share: float = 0.8, s
 
 def conflicting_label_texts(spark: SparkSession, root: str) -> DataFrame:
     return corpus.conflicting_texts(corpus.valid_rows(posts(spark, root)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+REMAP_LABELS_SQL = """SELECT post_id, label, CAST(CASE WHEN label = -1 THEN 0 ELSE label END AS INTEGER) AS class
+FROM labelled_posts"""
+
+LOAD_LABELLED_CORPUS_SQL = """SELECT post_id, text,
+  CAST(CASE WHEN text IS NULL OR label IS NULL OR label NOT IN (-1, 0, 1) THEN NULL
+            WHEN label = 1 THEN 1 ELSE 0 END AS INTEGER) AS class,
+  CASE WHEN text IS NULL THEN 'missing_text' WHEN label IS NULL THEN 'missing_label'
+       WHEN label NOT IN (-1, 0, 1) THEN 'unknown_label' END AS reason
+FROM labelled_posts"""
+
+CLEAN_TEXT_SQL = f"""SELECT post_id, {_q.clean_sql('text', 'train')} AS train, {_q.clean_sql('text', 'serve')} AS serve,
+  {_q.clean_sql('text', 'thai')} AS thai
+FROM labelled_posts"""
+
+PLAIN_TOKENS_SQL = f"""SELECT post_id, {_q.tokens_sql(_q.clean_sql('text', 'train'))} AS train_tokens,
+  {_q.tokens_sql(_q.clean_sql('text', 'serve'))} AS serve_tokens
+FROM labelled_posts"""
+
+REMOVE_STOPWORDS_SQL = f"""WITH {_q.STOP_CTE}
+SELECT post_id, {_q.model_tokens_sql('text', 'train')} AS train_tokens,
+  {_q.model_tokens_sql('text', 'serve')} AS serve_tokens
+FROM labelled_posts, sw"""
+
+SELECT_TEXT_SQL = "SELECT post_id, query, snippet AS text FROM thai_posts"
+
+TAKE_EDGE_HEAD_SQL = """SELECT post_id, created_at, text, label, source FROM labelled_posts
+ORDER BY post_id LIMIT 100000"""
+
+HEAD_TAIL_SAMPLE_SQL = """(SELECT post_id, created_at, text, label, source FROM labelled_posts ORDER BY post_id LIMIT 100000)
+UNION ALL
+(SELECT post_id, created_at, text, label, source FROM labelled_posts ORDER BY post_id DESC LIMIT 100000)"""
+
+CONFLICTING_LABEL_TEXTS_SQL = f"""WITH {_q.VALID_CTE}
+SELECT text, count(*) AS n_rows, CAST(count_if(class = 1) AS BIGINT) AS n_pos,
+  CAST(count_if(class = 0) AS BIGINT) AS n_neg, count(DISTINCT post_id) AS n_ids
+FROM valid WHERE regexp_replace(text, '{_q.SPACE}', '', 'g') <> ''
+GROUP BY text HAVING count_if(class = 1) > 0 AND count_if(class = 0) > 0"""

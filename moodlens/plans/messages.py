@@ -177,3 +177,9 @@ def approx_score_quantiles(spark: SparkSession, root: str, model: tuple[str, int
     out = s.groupBy("key").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "key", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     return round_doubles(out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DEDUPE_REDELIVERED_MESSAGES_SQL = """SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM topic_messages"""

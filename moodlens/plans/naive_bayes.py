@@ -11,6 +11,7 @@ from moodlens.functions.labels import binary_label, polarity_label
 from moodlens.functions.text import model_tokens
 from moodlens.operators import bayes, corpus, metrics, sampling
 from moodlens.operators.common import bounded_count, broadcast_if_small
+from moodlens.plans import sqltext as _q
 from moodlens.plans.common import DEFAULT_MODEL, registry, round_doubles, stop_words
 from moodlens.session import job_folder
 from moodlens.sources.store import ModelStore
@@ -317,3 +318,93 @@ def cross_validate_naive_bayes(spark: SparkSession, root: str, k: int = 5, seed:
     m = metrics.binary_metrics(scored, "truth", "pred", weight="copies", by=["fold"])
     return round_doubles(m.select(F.col("fold").cast("int").alias("fold"), F.col("n").alias("n_test"),
                                   "accuracy", "precision", "recall", "f1"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_COUNTS = f"""{_q.STOP_CTE}, {_q.VALID_CTE},
+occ AS (SELECT class, unnest({_q.model_tokens_sql('text', 'train')}) AS token FROM valid, sw)"""
+
+TOKEN_CLASS_COUNTS_SQL = f"""WITH {_COUNTS}
+SELECT token, CAST(class AS INTEGER) AS class, count(*) AS n FROM occ GROUP BY token, class"""
+
+_TOTALS = f"""{_COUNTS},
+totals AS (SELECT token, CAST(count_if(class = 1) AS BIGINT) AS f_pos, CAST(count_if(class = 0) AS BIGINT) AS f_neg
+           FROM occ GROUP BY token),
+stats AS (SELECT count(*) AS v, CAST(sum(f_pos) AS BIGINT) AS n_pos, CAST(sum(f_neg) AS BIGINT) AS n_neg FROM totals),
+prior AS (SELECT CAST(count_if(class = 1) AS BIGINT) AS d_pos, CAST(count_if(class = 0) AS BIGINT) AS d_neg,
+          ln(count_if(class = 1)) - ln(count_if(class = 0)) AS logprior FROM valid)"""
+
+_WEIGHT = "ln((f_pos + 1.0) / (n_pos + v)) - ln((f_neg + 1.0) / (n_neg + v))"
+
+CORPUS_STATS_SQL = f"WITH {_TOTALS} SELECT v, n_pos, n_neg FROM stats"
+
+CLASS_PRIOR_SQL = f"WITH {_q.VALID_CTE}, " + """prior AS (SELECT CAST(count_if(class = 1) AS BIGINT) AS d_pos,
+  CAST(count_if(class = 0) AS BIGINT) AS d_neg FROM valid)
+SELECT d_pos, d_neg, round(ln(d_pos) - ln(d_neg), 6) AS logprior FROM prior"""
+
+TOKEN_WEIGHTS_SQL = f"""WITH {_TOTALS}
+SELECT token, f_pos, f_neg, round({_WEIGHT}, 6) AS weight FROM totals, stats"""
+
+FIT_NAIVE_BAYES_SQL = f"""WITH {_TOTALS}
+SELECT token, f_pos, f_neg, round({_WEIGHT}, 6) AS weight, round(prior.logprior, 6) AS logprior
+FROM totals, stats, prior"""
+
+SCORE_DOCUMENTS_SQL = f"WITH {_q.scores_cte()} SELECT post_id, round(score, 6) AS score FROM scores"
+
+POLARITY_LABEL_SQL = f"""WITH {_q.scores_cte()}
+SELECT post_id, round(score, 6) AS score, CAST({_q.polarity_sql('score')} AS INTEGER) AS label FROM scores"""
+
+BINARY_LABEL_SQL = f"""WITH {_q.scores_cte()}
+SELECT post_id, round(score, 6) AS score, CAST({_q.binary_sql('score')} AS INTEGER) AS label FROM scores"""
+
+PREDICT_POLARITY_SQL = f"""WITH {_q.scores_cte()}
+SELECT scores.post_id, posts.text, round(score, 6) AS score, CAST({_q.polarity_sql('score')} AS INTEGER) AS label
+FROM scores JOIN posts ON scores.post_id = posts.post_id"""
+
+EVALUATE_MODEL_SQL = f"""WITH {_q.scores_cte()}, {_q.VALID_CTE},
+scored AS (SELECT valid.class AS truth, {_q.binary_sql('scores.score')} AS pred
+           FROM valid JOIN scores ON valid.post_id = scores.post_id),
+c AS (SELECT count(*) AS n, count_if(truth = 1 AND pred = 1) AS tp, count_if(truth = 0 AND pred = 1) AS fp,
+             count_if(truth = 1 AND pred = 0) AS fn, count_if(truth = 0 AND pred = 0) AS tn FROM scored)
+SELECT 'polarity-nb' AS model_name, CAST(3 AS INTEGER) AS version, CAST(n AS BIGINT) AS n, CAST(tp AS BIGINT) AS tp,
+  CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn, CAST(tn AS BIGINT) AS tn, {_q.metrics_select()} FROM c"""
+
+LOAD_MODEL_VERSION_SQL = """SELECT w.model_name, w.version, w.token, w.weight, v.logprior
+FROM model_weights w JOIN model_versions v ON w.model_name = v.model_name AND w.version = v.version
+WHERE w.model_name = 'polarity-nb' AND w.version = 3"""
+
+TOP_POLAR_TOKENS_SQL = """WITH r AS (
+  SELECT model_name, version, token, weight,
+    row_number() OVER (PARTITION BY model_name, version ORDER BY weight DESC, token) AS rp,
+    row_number() OVER (PARTITION BY model_name, version ORDER BY weight ASC, token) AS rn
+  FROM model_weights)
+SELECT model_name, version, 'positive' AS side, CAST(rp AS INTEGER) AS rank, token, round(weight, 6) AS weight
+FROM r WHERE rp <= 20
+UNION ALL
+SELECT model_name, version, 'negative' AS side, CAST(rn AS INTEGER) AS rank, token, round(weight, 6) AS weight
+FROM r WHERE rn <= 20"""
+
+COMPARE_MODEL_VERSIONS_SQL = f"""WITH {_q.STOP_CTE}, {_q.VALID_CTE},
+docs AS (SELECT post_id, any_value(text) AS text, any_value(class) AS truth, count(*) AS copies
+         FROM valid GROUP BY post_id),
+toks AS (SELECT post_id, unnest({_q.model_tokens_sql('text', 'serve')}) AS token FROM docs, sw),
+sums AS (SELECT w.model_name, w.version, toks.post_id, sum(w.weight) AS s
+         FROM toks JOIN model_weights w ON toks.token = w.token GROUP BY ALL),
+has AS (SELECT DISTINCT model_name, version FROM model_weights),
+vers AS (SELECT v.model_name, v.version, v.stage, v.logprior, has.model_name IS NOT NULL AS has_weights
+         FROM model_versions v LEFT JOIN has ON v.model_name = has.model_name AND v.version = has.version),
+scored AS (SELECT vers.model_name, vers.version, docs.truth, docs.copies,
+             {_q.binary_sql('vers.logprior + coalesce(sums.s, 0.0)')} AS pred
+           FROM vers JOIN docs ON vers.has_weights
+           LEFT JOIN sums ON sums.model_name = vers.model_name AND sums.version = vers.version
+                         AND sums.post_id = docs.post_id),
+c AS (SELECT model_name, version, sum(copies) AS n,
+        sum(CASE WHEN truth = 1 AND pred = 1 THEN copies ELSE 0 END) AS tp,
+        sum(CASE WHEN truth = 0 AND pred = 1 THEN copies ELSE 0 END) AS fp,
+        sum(CASE WHEN truth = 1 AND pred = 0 THEN copies ELSE 0 END) AS fn,
+        sum(CASE WHEN truth = 0 AND pred = 0 THEN copies ELSE 0 END) AS tn
+      FROM scored GROUP BY model_name, version),
+m AS (SELECT model_name, version, CAST(n AS BIGINT) AS n, {_q.metrics_select()} FROM c)
+SELECT vers.model_name, vers.version, vers.stage, vers.has_weights, m.n, m.accuracy, m.precision, m.recall, m.f1
+FROM vers LEFT JOIN m ON vers.model_name = m.model_name AND vers.version = m.version"""

@@ -1,0 +1,89 @@
+"""Subword encoding of post texts: ids and attention mask, truncated and padded.
+
+The WordPiece vocabulary is derived from the corpus with Spark: every
+character seen (as a word start and as a continuation piece) plus the most
+frequent lower-cased words, so any text can be encoded. Encoding runs in an
+iterator pandas UDF with the tokenizer rebuilt once per task from its
+broadcast JSON form.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from moodlens.operators.common import bounded_count
+from moodlens.sources.tables import table
+
+SPECIAL = ["[PAD]", "[UNK]", "[CLS]", "[SEP]"]
+MAX_CHARS = 50_000
+
+
+def build_vocabulary(texts: DataFrame, text_col: str = "text", top_words: int = 8_000) -> list[str]:
+    """Special tokens, all characters and continuation characters, then the most frequent words."""
+    low = F.lower(F.col(text_col))
+    chars = (texts.select(F.explode(F.split(F.regexp_replace(low, r"\s+", ""), "")).alias("c"))
+             .where(F.col("c") != "").distinct())
+    if bounded_count(chars, MAX_CHARS) > MAX_CHARS:
+        raise ValueError("too many distinct characters for a subword vocabulary")
+    char_list = sorted(r["c"] for r in chars.collect())
+    words = (texts.select(F.explode(F.regexp_extract_all(low, F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)).alias("w"))
+             .groupBy("w").count().orderBy(F.desc("count"), F.asc("w")).limit(top_words))
+    word_list = [r["w"] for r in words.collect()]
+    vocab, seen = [], set()
+    for t in SPECIAL + char_list + ["##" + c for c in char_list] + word_list:
+        if t not in seen:
+            seen.add(t)
+            vocab.append(t)
+    return vocab
+
+
+def make_tokenizer_json(vocab: list[str]) -> str:
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
+
+    tok = Tokenizer(models.WordPiece({t: i for i, t in enumerate(vocab)}, unk_token="[UNK]",
+                                     max_input_chars_per_word=200))
+    tok.normalizer = normalizers.BertNormalizer(lowercase=True, strip_accents=False, clean_text=True)
+    tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    tok.post_processor = processors.TemplateProcessing(
+        single="[CLS] $A [SEP]", special_tokens=[("[CLS]", vocab.index("[CLS]")), ("[SEP]", vocab.index("[SEP]"))])
+    return tok.to_str()
+
+
+def encode(df: DataFrame, text_col: str, tokenizer_json_bc, max_length: int = 64) -> DataFrame:
+    """Add input_ids and attention_mask (array<int>, exactly max_length long; null text gives nulls)."""
+    schema = T.StructType([T.StructField("input_ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("attention_mask", T.ArrayType(T.IntegerType()))])
+
+    @F.pandas_udf(schema)
+    def enc(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        from tokenizers import Tokenizer
+
+        tok = Tokenizer.from_str(tokenizer_json_bc.value)
+        tok.enable_truncation(max_length)
+        tok.enable_padding(length=max_length, pad_id=0, pad_token="[PAD]")
+        for s in batches:
+            mask = s.notna()
+            ids: list = [None] * len(s)
+            att: list = [None] * len(s)
+            texts = s[mask].tolist()
+            if texts:
+                for j, e in zip(mask[mask].index, tok.encode_batch(texts)):
+                    ids[s.index.get_loc(j)] = list(e.ids)
+                    att[s.index.get_loc(j)] = list(e.attention_mask)
+            yield pd.DataFrame({"input_ids": ids, "attention_mask": att})
+
+    return df.withColumn("_enc", enc(F.col(text_col))).select(
+        *df.columns, "_enc.input_ids", "_enc.attention_mask")
+
+
+def encode_subwords(spark: SparkSession, root: str, max_length: int = 64) -> DataFrame:
+    """post_id, input_ids and attention_mask of every distinct corpus post."""
+    posts = table(spark, root, "labelled_posts").select("post_id", "text").dropDuplicates(["post_id"])
+    vocab = build_vocabulary(posts.where(F.col("text").isNotNull()))
+    bc = spark.sparkContext.broadcast(make_tokenizer_json(vocab))
+    return encode(posts, "text", bc, max_length).select("post_id", "input_ids", "attention_mask")
