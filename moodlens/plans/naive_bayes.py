@@ -224,9 +224,10 @@ def train_polarity_model(spark: SparkSession, posts: DataFrame, words: list[str]
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
     fitted = bayes.fit(train, words).checkpoint(eager=True)
-    prior = float(bayes.class_prior(train).first()["logprior"])
+    stats = fitted.agg(F.first("logprior").alias("p"), F.count(F.lit(1)).alias("v")).first()
+    prior = float(stats["p"]) if stats["p"] is not None else float(bayes.class_prior(train).first()["logprior"])
     model = bayes.NaiveBayesModel(weights=fitted.select("token", "weight"), logprior=prior,
-                                  n_tokens=fitted.count())
+                                  n_tokens=int(stats["v"]))
     res = evaluate_docs(_eval_docs(test), model, words).first()
     counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("side") == "train").alias("tr")).first()
     params = {"limit": limit, "test_ratio": test_ratio, "seed": seed, "rows": counts["n"]}

@@ -115,6 +115,8 @@ class ModelStore:
         return int(rows[0]["v"])
 
     def next_version(self, name: str) -> int:
+        if self.folder is not None and not os.path.isdir(os.path.join(self.folder, "versions").replace("file:", "")):
+            return 1
         row = self.versions().where(F.col("model_name") == name).agg(F.max("version").alias("v")).first()
         return 1 if row is None or row["v"] is None else int(row["v"]) + 1
 

@@ -97,10 +97,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry text that jobs clean, tokenize or parse: CPU-heavy per byte.
+TEXT_TABLES = {"labelled_posts", "topic_messages", "thai_posts", "llm_replies"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over the cluster when its scan yields fewer partitions than cores.
+
+    Text work is CPU-bound, so a small file read as one partition would run
+    on one core. A large input already has many partitions and is left as is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one standard table under ``root`` with its declared schema."""
     schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    return spread(df) if name in TEXT_TABLES else df
