@@ -1,19 +1,18 @@
 """A keyed table that keeps the latest classifier label per (post_id, model_name).
 
 Plain Parquet has no MERGE, so each merge writes a complete new snapshot of
-the table to its own folder and then records the snapshot number in a small
-commit table; readers use the highest committed snapshot. A failed merge
-leaves the previous snapshot current, and re-running it writes a fresh one.
+the table as a committed piece; readers use the highest committed snapshot. A
+failed merge leaves the previous snapshot current, and re-running it writes a
+fresh one. Nothing is deleted.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions.labels import argmax_label
+from moodlens.sources.committed import CommittedFolders
 
 KEY = ["post_id", "model_name"]
 SCHEMA = "post_id bigint, model_name string, scored_at timestamp, label int, n_scores bigint"
@@ -31,25 +30,17 @@ def _latest(rows: DataFrame) -> DataFrame:
 class LatestLabelTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-
-    def _commits(self) -> str:
-        return os.path.join(self.path, "_commits")
+        self.snapshots = CommittedFolders(path, "snapshot int")
 
     def current_snapshot(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self._commits()).agg(F.max("snapshot").alias("s")).first()
-        except Exception as e:  # no commit yet
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None
-            raise
+        row = self.snapshots.commits(self.spark).agg(F.max("snapshot").alias("s")).first()
         return None if row is None or row["s"] is None else int(row["s"])
 
     def read(self) -> DataFrame:
         s = self.current_snapshot()
         if s is None:
             return self.spark.createDataFrame([], SCHEMA)
-        return self.spark.read.parquet(os.path.join(self.path, f"snapshot={s:08d}"))
+        return self.snapshots.read(self.spark, SCHEMA, where=F.col("snapshot") == s).drop("snapshot")
 
     def merge(self, outputs: DataFrame) -> int:
         """Merge classifier outputs (post_id, model_name, logits, scored_at); return the new snapshot."""
@@ -58,6 +49,5 @@ class LatestLabelTable:
         current = self.current_snapshot()
         rows = batch if current is None else self.read().unionByName(batch)
         nxt = 1 if current is None else current + 1
-        _latest(rows).write.mode("overwrite").parquet(os.path.join(self.path, f"snapshot={nxt:08d}"))
-        self.spark.createDataFrame([(nxt,)], "snapshot int").write.mode("append").parquet(self._commits())
+        self.snapshots.write(_latest(rows), snapshot=nxt)
         return nxt

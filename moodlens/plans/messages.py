@@ -12,9 +12,11 @@ from moodlens.functions.text import model_tokens
 from moodlens.operators import bayes, messages as msg, sampling, sketches
 from moodlens.plans.common import DEFAULT_MODEL, registry, round_doubles, stop_words
 from moodlens.session import job_folder
+from moodlens.sources.committed import CommittedFolders
 from moodlens.sources.tables import table
 
 RECORD_ID = msg.COORDS + ["pos"]
+SCORES_SCHEMA = "topic string, partition int, offset bigint, pos int, key string, score double, label int"
 
 
 def _topic(spark: SparkSession, root: str) -> DataFrame:
@@ -65,14 +67,12 @@ def score_message_records(spark: SparkSession, root: str, model: tuple[str, int]
                           output: str | None = None) -> DataFrame:
     """Score every valid record with a model version; (over)write that version's slice of a scores table."""
     scored = _scored_records(spark, root, model)
-    path = output or os.path.join(job_folder(spark, "scores"), "record_scores")
-    (scored.withColumn("model_name", F.lit(model[0])).withColumn("version", F.lit(int(model[1])))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("model_name", "version").parquet(path))
-    back = (spark.read.parquet(path)
-            .where((F.col("model_name") == model[0]) & (F.col("version") == int(model[1])))
-            .select(*RECORD_ID, "key", "score", "label"))
-    return round_doubles(back)
+    scores = CommittedFolders(output or os.path.join(job_folder(spark, "scores"), "record_scores"),
+                              "model_name string, version int")
+    scores.write(scored, model_name=model[0], version=int(model[1]))
+    back = scores.read(spark, SCORES_SCHEMA,
+                       where=(F.col("model_name") == model[0]) & (F.col("version") == int(model[1])))
+    return round_doubles(back.select(*RECORD_ID, "key", "score", "label"))
 
 
 def _shares(label: F.Column, n: F.Column):
@@ -153,7 +153,7 @@ def publish_posts_as_messages(spark: SparkSession, root: str, size: int = 3, key
     out = grouped.select("msg_no", F.lit(key).cast("string").alias("key"),
                          F.concat(F.lit("["), F.array_join(items, ","), F.lit("]")).alias("value"))
     path = output or os.path.join(job_folder(spark, "publish"), "outbox")
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

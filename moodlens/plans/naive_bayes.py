@@ -169,7 +169,7 @@ def score_corpus_with_registry(spark: SparkSession, root: str, model_name: str =
     out = s.select("post_id", F.lit(model_name).alias("model_name"), F.lit(version).alias("version"),
                    "score", polarity_label("score").alias("label"))
     path = output or os.path.join(job_folder(spark, "predictions"), "predictions")
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return round_doubles(spark.read.parquet(path))
 
 
@@ -178,7 +178,7 @@ def export_predictions(spark: SparkSession, root: str, model: tuple[str, int] =
     """Write id and binary target of every distinct post as CSV (header id,target); read it back."""
     s = _scores(spark, root, model).select(F.col("post_id").alias("id"), binary_label("score").alias("target"))
     path = output or os.path.join(job_folder(spark, "export"), "predictions_csv")
-    s.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    s.write.mode("errorifexists").option("header", True).option("nullValue", "").csv(path)
     return spark.read.schema("id bigint, target int").option("header", True).option("nullValue", "").csv(path)
 
 

@@ -3,9 +3,11 @@
 ``versions`` holds one statistics row per (model_name, version): logprior,
 registration time, stage, training parameters and the input/output schema;
 ``weights`` holds one row per (model_name, version, token). A folder store
-writes both as Parquet partitioned by model name and version, weights first
-and the statistics row last, so a reader that lists versions from the
-statistics table never sees a half-written version.
+writes both as Parquet partitioned by model name and version: the weights
+first, into a fresh attempt folder, then the statistics row naming that
+attempt. Readers list versions from the statistics table and read only the
+named attempt's weights, so they never see a half-written version, and a save
+that failed midway leaves files that are never read (nothing is deleted).
 
 The standard ``model_versions`` and ``model_weights`` tables form a read-only
 store with the same shape.
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,9 @@ from moodlens.sources.tables import MODEL_VERSIONS, MODEL_WEIGHTS, table
 VERSIONS_SCHEMA = T.StructType(list(MODEL_VERSIONS.fields) + [
     T.StructField("input_schema", T.StringType()),
     T.StructField("output_schema", T.StringType()),
+    T.StructField("attempt", T.StringType()),
 ])
+WEIGHTS_SCHEMA = T.StructType(list(MODEL_WEIGHTS.fields) + [T.StructField("attempt", T.StringType())])
 
 # Schemas recorded with every stored version: what scoring reads and returns.
 SCORING_INPUT = T.StructType([T.StructField("text", T.StringType())])
@@ -74,7 +79,9 @@ class ModelStore:
 
     def weights(self) -> DataFrame:
         if self.folder is not None:
-            return self._read("weights", MODEL_WEIGHTS)
+            committed = self.versions().select("model_name", "version", "attempt")
+            return (self._read("weights", WEIGHTS_SCHEMA).join(committed, ["model_name", "version", "attempt"])
+                    .select(*MODEL_WEIGHTS.fieldNames()))
         return self._weights
 
     # ------------------------------------------------------------ reading
@@ -138,17 +145,18 @@ class ModelStore:
         if self.folder is None:
             raise PermissionError("this store is read-only")
         version = self.next_version(name)
+        attempt = uuid.uuid4().hex
         (fitted.select(F.lit(name).alias("model_name"), F.lit(version).cast("int").alias("version"),
-                       "token", F.col("weight").cast("double").alias("weight"))
-         .write.mode("append").partitionBy("model_name", "version")
+                       F.lit(attempt).alias("attempt"), "token", F.col("weight").cast("double").alias("weight"))
+         .write.mode("append").partitionBy("model_name", "version", "attempt")
          .parquet(os.path.join(self.folder, "weights")))
         stats = self.spark.createDataFrame(
             [(name, version, float(logprior), stage, json.dumps(params or {}, sort_keys=True),
-              SCORING_INPUT.json(), SCORING_OUTPUT.json())],
+              SCORING_INPUT.json(), SCORING_OUTPUT.json(), attempt)],
             "model_name string, version int, logprior double, stage string, params string, "
-            "input_schema string, output_schema string")
+            "input_schema string, output_schema string, attempt string")
         (stats.select("model_name", "version", "logprior", F.current_timestamp().alias("registered_at"),
-                      "stage", "params", "input_schema", "output_schema")
+                      "stage", "params", "input_schema", "output_schema", "attempt")
          .coalesce(1).write.mode("append").partitionBy("model_name", "version")
          .parquet(os.path.join(self.folder, "versions")))
         return version
