@@ -183,3 +183,20 @@ def approx_score_quantiles(spark: SparkSession, root: str, model: tuple[str, int
 
 DEDUPE_REDELIVERED_MESSAGES_SQL = """SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType
 FROM topic_messages"""
+
+
+def label_drift_by_day(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL) -> DataFrame:
+    """Per topic and UTC day of the message timestamp: scored records and their label shares.
+
+    A monitoring report: a shift in the shares from one day to the next hints
+    at drift in the incoming posts or a problem with the model version.
+    """
+    m = registry(spark, root).load(*model)
+    recs = msg.explode_records(_topic(spark, root), extra=["timestamp"])
+    s = bayes.score_texts(recs, RECORD_ID + ["timestamp"], "text", m, stop_words(spark, root))
+    lab = s.withColumn("label", polarity_label("score"))
+    n = F.count(F.lit(1))
+    out = lab.groupBy("topic", F.date_trunc("day", "timestamp").alias("day")).agg(
+        n.alias("n_records"), F.count_distinct("partition", "offset").alias("n_messages"),
+        *_shares(F.col("label"), n))
+    return round_doubles(out)

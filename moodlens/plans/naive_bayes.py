@@ -409,3 +409,43 @@ c AS (SELECT model_name, version, sum(copies) AS n,
 m AS (SELECT model_name, version, CAST(n AS BIGINT) AS n, {_q.metrics_select()} FROM c)
 SELECT vers.model_name, vers.version, vers.stage, vers.has_weights, m.n, m.accuracy, m.precision, m.recall, m.f1
 FROM vers LEFT JOIN m ON vers.model_name = m.model_name AND vers.version = m.version"""
+
+
+def version_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often each stored version's three-way label differs from its model's production version.
+
+    Every distinct post is scored by all versions with weights in one pass
+    (one token join against all versions' weights); each version's labels
+    are then joined to the production labels of the same model name on the
+    post id. flips counts posts moving between positive and negative.
+    """
+    store = registry(spark, root)
+    words = stop_words(spark, root)
+    versions = store.versions_with_weights().where("has_weights")
+    if bounded_count(versions, 10_000) > 10_000:
+        raise ValueError("more than 10,000 model versions to compare")
+    vers = versions.select("model_name", "version", "logprior", "stage").collect()
+    docs = _distinct_posts(spark, root).where(F.col("text").isNotNull())
+    toks = docs.select("post_id", F.explode(model_tokens(F.col("text"), "serve", words)).alias("token"))
+    weights = store.weights().select("model_name", "version", "token", "weight")
+    sums = (toks.join(broadcast_if_small(weights), "token")
+            .groupBy("model_name", "version", "post_id").agg(F.sum("weight").alias("_sum")))
+    tagged = [F.struct(F.lit(r["model_name"]).alias("model_name"), F.lit(int(r["version"])).alias("version"),
+                       F.lit(float(r["logprior"])).alias("logprior")) for r in vers]
+    pairs = docs.select("post_id", F.explode(F.array(*tagged)).alias("_v")).select("post_id", "_v.*")
+    labels = (pairs.join(sums, ["model_name", "version", "post_id"], "left")
+              .select("model_name", "version", "post_id",
+                      polarity_label(F.col("logprior") + F.coalesce("_sum", F.lit(0.0))).alias("label")))
+    prod = {r["model_name"]: int(r["version"]) for r in vers if r["stage"] == "production"}
+    is_prod = F.lit(False)
+    for name, version in prod.items():
+        is_prod = is_prod | ((F.col("model_name") == name) & (F.col("version") == version))
+    prod_labels = labels.where(is_prod)
+    prod_labels = prod_labels.select("model_name", "post_id", F.col("label").alias("prod_label"))
+    cmp = labels.join(prod_labels, ["model_name", "post_id"])
+    out = cmp.groupBy("model_name", "version").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("label") != F.col("prod_label")).alias("n_differ"),
+        F.count_if((F.col("label") * F.col("prod_label")) == -1).alias("flips"))
+    out = out.withColumn("share_differ", F.col("n_differ") / F.col("n_posts"))
+    return round_doubles(out.select("model_name", "version", "n_posts", "n_differ", "share_differ", "flips"))

@@ -280,3 +280,26 @@ def test_subword_ids_are_padded_and_masked(spark, sf001):
         assert r["attention_mask"] == [1] * n + [0] * (32 - n)
         assert r["input_ids"][0] == subwords.SPECIAL.index("[CLS]")
         assert all(i == 0 for i in r["input_ids"][n:])
+
+
+def test_version_disagreement_against_brute_force(spark, sf001):
+    out = {(r["model_name"], r["version"]): r for r in naive_bayes.version_disagreement(spark, sf001).collect()}
+    labels = {}
+    for v in (1, 2, 3):
+        for r in naive_bayes.polarity_labels(spark, sf001, ("polarity-nb", v)).collect():
+            if r["label"] is not None:
+                labels.setdefault(v, {})[r["post_id"]] = r["label"]
+    prod = labels[3]
+    for v in (1, 2, 3):
+        differ = sum(1 for p, lab in labels[v].items() if lab != prod[p])
+        flips = sum(1 for p, lab in labels[v].items() if lab * prod[p] == -1)
+        r = out[("polarity-nb", v)]
+        assert (r["n_posts"], r["n_differ"], r["flips"]) == (len(prod), differ, flips)
+    assert ("polarity-nb", 4) not in out and ("polarity-nb-small", 1) in out
+
+
+def test_label_drift_by_day_counts_every_record(spark, sf001):
+    rows = messages.label_drift_by_day(spark, sf001).collect()
+    recs = messages.explode_records(spark, sf001).count()
+    assert sum(r["n_records"] for r in rows) == recs
+    assert all(abs(r["positive"] + r["neutral"] + r["negative"] - 1) < 1e-5 for r in rows)
