@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodlens.functions.labels import binary_label, polarity_label
 from moodlens.operators import bayes, corpus, metrics
 
+# A tiny training corpus made up for the test.
 TRAIN = [(1, "good good fun", 1), (2, "good plot", 1), (3, "fun", 1), (4, "bad plot", 0), (5, "bad bad dull", 0)]
 WEIGHTS = {"good": 1.290984, "fun": 1.003302, "plot": -0.095310, "dull": -0.788457, "bad": -1.481605}
 

@@ -10,6 +10,7 @@ from moodlens.sources.csv import read_corpus
 
 def test_read_corpus_csv(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
+    # Corpus rows made up for the test.
     rows = [("good day\nsecond line", 1), ('he said "fine"', -1), ("  spaced  ", 0), ("NA", 1), ("", 1)]
     pd.DataFrame(rows, columns=["text", "label"]).to_csv(os.path.join(folder, "corpus.csv"), index=False)
     df = read_corpus(spark, folder)

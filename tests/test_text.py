@@ -7,6 +7,7 @@ from moodlens.functions import porter
 from moodlens.functions import text as tx
 from moodlens.functions.thai import segment
 
+# Posts made up for the test.
 CLEAN_CASES = [
     ("RT @bob $GE up 12% #win http://x.example/a", "@bob  up 12% win ", "  up % win ", " GE up 12% win "),
     ("$GE RT now", " RT now", " RT now", "GE RT now"),
