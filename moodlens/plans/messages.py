@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodlens.functions.labels import polarity_label
 from moodlens.functions.text import model_tokens
 from moodlens.operators import bayes, messages as msg, sampling, sketches
+from moodlens.plans import sqltext as _q
 from moodlens.plans.common import DEFAULT_MODEL, registry, round_doubles, stop_words
 from moodlens.session import job_folder
 from moodlens.sources.committed import CommittedFolders
@@ -200,3 +201,69 @@ def label_drift_by_day(spark: SparkSession, root: str, model: tuple[str, int] =
         n.alias("n_records"), F.count_distinct("partition", "offset").alias("n_messages"),
         *_shares(F.col("label"), n))
     return round_doubles(out)
+
+_TEXT_TYPES_SQL = "('VARCHAR', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+
+_PARSED_CTES = f"""m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", decode(value) AS v
+  FROM topic_messages),
+e AS (
+  SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'ARRAY' THEN json_extract(v, '$[*]') END AS elems FROM m),
+t AS (
+  SELECT topic, "partition", "offset", v, elems,
+    list_transform(elems, lambda x: json_type(x)) AS types,
+    CASE WHEN topic = 'relay-requests' THEN list_transform(elems, lambda x: json_type(x, '$.text'))
+         ELSE list_transform(elems, lambda x: json_type(x, '$.snippet')) END AS ftypes
+  FROM e),
+r AS (
+  SELECT topic, "partition", "offset", elems,
+    CASE WHEN v IS NULL THEN 'null'
+         WHEN NOT json_valid(v) THEN 'malformed'
+         WHEN json_type(v) <> 'ARRAY' THEN 'not_array'
+         WHEN len(elems) = 0 THEN 'empty'
+         WHEN list_bool_or(list_transform(types, lambda x: x NOT IN ('OBJECT', 'NULL'))) THEN 'malformed'
+         WHEN list_bool_or(list_transform(ftypes, lambda x: x IS NULL OR x NOT IN {_TEXT_TYPES_SQL})) THEN 'missing_text'
+    END AS reason
+  FROM t)"""
+
+SPLIT_INVALID_MESSAGES_SQL = f"""WITH {_PARSED_CTES}
+SELECT topic, "partition", "offset", reason IS NULL AS valid, reason FROM r"""
+
+# Valid records with their text, and their serve model-token occurrences (needs ``sw``).
+RECORD_TEXT_CTES = f"""{_PARSED_CTES},
+recs AS (
+  SELECT topic, "partition", "offset", unnest(generate_series(0, len(elems) - 1)) AS pos, unnest(elems) AS x
+  FROM r WHERE reason IS NULL),
+texts AS (
+  SELECT topic, "partition", "offset", pos,
+    CASE WHEN topic = 'relay-requests' THEN json_extract_string(x, '$.text')
+         ELSE json_extract_string(x, '$.snippet') END AS text
+  FROM recs),
+toks AS (SELECT topic, "partition", "offset", pos, unnest({_q.model_tokens_sql('text', 'serve')}) AS token
+         FROM texts, sw)"""
+
+LABEL_SHARES_SQL = f"""WITH {_q.STOP_CTE}, {_q.model_cte()}, {RECORD_TEXT_CTES},
+sums AS (SELECT topic, "partition", "offset", pos, sum(mw.weight) AS s
+         FROM toks JOIN mw ON toks.token = mw.token GROUP BY ALL),
+lab AS (
+  SELECT texts.topic, texts."partition", texts."offset",
+    {_q.polarity_sql('(SELECT logprior FROM mv) + coalesce(sums.s, 0.0)')} AS label
+  FROM texts LEFT JOIN sums ON texts.topic = sums.topic AND texts."partition" = sums."partition"
+    AND texts."offset" = sums."offset" AND texts.pos = sums.pos)
+SELECT topic, "partition", "offset", count(*) AS n,
+  round(count_if(label = 1) / count(*), 6) AS positive, round(count_if(label = 0) / count(*), 6) AS neutral,
+  round(count_if(label = -1) / count(*), 6) AS negative
+FROM lab
+GROUP BY topic, "partition", "offset"
+"""
+
+VOCABULARY_COVERAGE_SQL = f"""WITH {_q.STOP_CTE}, {RECORD_TEXT_CTES},
+tc AS (SELECT token, count(*) AS c FROM toks GROUP BY token),
+total AS (SELECT coalesce(sum(c), 0) AS n FROM tc),
+vers AS (SELECT DISTINCT model_name, version FROM model_weights),
+known AS (SELECT w.model_name, w.version, sum(tc.c) AS k FROM model_weights w JOIN tc ON w.token = tc.token
+          GROUP BY w.model_name, w.version)
+SELECT vers.model_name, vers.version, CAST(total.n AS BIGINT) AS n_tokens,
+  CAST(coalesce(known.k, 0) AS BIGINT) AS n_known, round({_q.ratio_sql('coalesce(known.k, 0)', 'total.n')}, 6) AS coverage
+FROM vers CROSS JOIN total
+LEFT JOIN known ON vers.model_name = known.model_name AND vers.version = known.version"""

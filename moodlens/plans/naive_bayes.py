@@ -12,6 +12,7 @@ from moodlens.functions.text import model_tokens
 from moodlens.operators import bayes, corpus, metrics, sampling
 from moodlens.operators.common import bounded_count, broadcast_if_small
 from moodlens.plans import sqltext as _q
+from moodlens.plans.messages import RECORD_TEXT_CTES
 from moodlens.plans.common import DEFAULT_MODEL, registry, round_doubles, stop_words
 from moodlens.session import job_folder
 from moodlens.sources.store import ModelStore
@@ -449,3 +450,9 @@ def version_disagreement(spark: SparkSession, root: str) -> DataFrame:
         F.count_if((F.col("label") * F.col("prod_label")) == -1).alias("flips"))
     out = out.withColumn("share_differ", F.col("n_differ") / F.col("n_posts"))
     return round_doubles(out.select("model_name", "version", "n_posts", "n_differ", "share_differ", "flips"))
+
+LOOKUP_COUNTS_SQL = f"""WITH {_COUNTS}, {RECORD_TEXT_CTES},
+counts AS (SELECT token, class, count(*) AS n FROM occ GROUP BY token, class),
+pairs AS (SELECT DISTINCT toks.token, c.class FROM toks CROSS JOIN (VALUES (0), (1)) AS c(class))
+SELECT pairs.token, CAST(pairs.class AS INTEGER) AS class, CAST(coalesce(counts.n, 0) AS BIGINT) AS n
+FROM pairs LEFT JOIN counts ON pairs.token = counts.token AND pairs.class = counts.class"""
