@@ -62,16 +62,21 @@ class CommittedFolders:
         return c.groupBy(*self.keys).agg(F.max_by("attempt", "seq").alias("attempt"))
 
     def read(self, spark: SparkSession, schema: str, where=None) -> DataFrame:
-        """Rows of the newest piece of every key (optionally of keys matching ``where``), with key columns."""
+        """Rows of the newest piece of every key (optionally of keys matching ``where``), with key columns.
+
+        All pieces are listed by partition discovery and joined to the newest
+        commit of each key, so the choice of pieces stays distributed however
+        many keys (micro-batches, versions, snapshots) the table holds.
+        """
+        cols = [p.strip().split()[0] for p in schema.split(",")]
         latest = self.commits(spark)
         if where is not None:
             latest = latest.where(where)
-        pieces = latest.collect()
-        if not pieces:
-            return spark.createDataFrame([], f"{self.key_schema}, {schema}").select(
-                *self.keys, *[p.strip().split()[0] for p in schema.split(",")])
-        paths = [self._folder(r.asDict(), r["attempt"]) for r in pieces]
+        if not latest.take(1):
+            return spark.createDataFrame([], f"{self.key_schema}, {schema}").select(*cols, *self.keys)
         full = f"{schema}, {self.key_schema}, attempt string"
-        df = (spark.read.format(self.fmt).options(**self.options).schema(full)
-              .option("basePath", self.path).load(paths))
-        return df.drop("attempt")
+        pieces = (spark.read.format(self.fmt).options(**self.options).schema(full)
+                  .option("basePath", self.path).load(self.path))
+        if where is not None:
+            pieces = pieces.where(where)  # prunes the partition folders of other keys
+        return pieces.join(latest, [*self.keys, "attempt"], "left_semi").select(*cols, *self.keys)
