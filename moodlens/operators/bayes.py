@@ -101,16 +101,6 @@ def fit(valid: DataFrame, stop_words: list[str]) -> DataFrame:
     return weights.crossJoin(F.broadcast(prior)).select("token", "f_pos", "f_neg", "weight", "logprior")
 
 
-def fit_model(valid: DataFrame, stop_words: list[str], checkpoint: bool = True) -> NaiveBayesModel:
-    """Fit and materialise a model; only the one-row prior reaches the driver."""
-    fitted = fit(valid, stop_words)
-    if checkpoint:
-        fitted = fitted.checkpoint(eager=True)
-    prior = class_prior(valid).first()["logprior"]
-    n = fitted.count()
-    return NaiveBayesModel(weights=fitted.select("token", "weight"), logprior=float(prior), n_tokens=n)
-
-
 # ---------------------------------------------------------------- scoring
 
 def attach_weights(docs: DataFrame, id_cols: list[str], text_col: str, model: NaiveBayesModel,

@@ -34,10 +34,6 @@ def valid_rows(posts: DataFrame) -> DataFrame:
     return validate_corpus(posts).where(F.col("reason").isNull()).drop("reason")
 
 
-def rejected_rows(posts: DataFrame) -> DataFrame:
-    return validate_corpus(posts).where(F.col("reason").isNotNull())
-
-
 def remap_labels(posts: DataFrame) -> DataFrame:
     """post_id, label as stored and class (-1 becomes 0, anything else unchanged)."""
     return posts.select("post_id", "label", remap_label("label").alias("class"))
