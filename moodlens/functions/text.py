@@ -100,32 +100,42 @@ def drop_punctuation(tokens) -> Column:
 
 
 # Social-media tokens, tried in this order at each position: URLs, emoticons,
-# hashtags and mentions, words with inner apostrophes or hyphens, numbers,
-# ellipses, and any other single non-space character.
+# HTML tags, arrows, hashtags and mentions, e-mail addresses, words with inner
+# apostrophes or dashes, numbers with separators, other word runs, ellipses,
+# and any other single non-space character.
 _EMOTICON = r"(?:[<>]?[:;=8][\-o\*']?[\)\]\(\[dDpP/\\:\}\{@\|]|[\)\]\(\[dDpP/\\:\}\{@\|][\-o\*']?[:;=8][<>]?|<3)"
 SOCIAL_TOKEN = (
     r"https?://" + NON_SPACE + "+"
     + "|" + _EMOTICON
+    + r"|<[^>\s]+>"
+    + r"|-+>|<-+"
     + r"|[#@][\p{L}\p{N}\p{M}_]+"
-    + r"|[\p{L}\p{M}][\p{L}\p{N}\p{M}_'\-]*[\p{L}\p{N}\p{M}_]|[\p{L}\p{M}]"
-    + r"|[+\-]?\p{N}+(?:[.,:]\p{N}+)*"
-    + r"|\.{3,}"
+    + r"|[\p{L}\p{N}_.+\-]+@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)+"
+    + r"|[\p{L}\p{M}](?:[\p{L}\p{M}]|['\-_])+[\p{L}\p{M}]"
+    + r"|[+\-]?\p{N}+[,/.:\-]\p{N}+[+\-]?"
+    + r"|[\p{L}\p{N}\p{M}_]+"
+    + r"|\.(?:\s*\.)+"
     + "|" + NON_SPACE
 )
 _EMOTICON_ONLY = "^" + _EMOTICON + "$"
+# HTML entities decoded before tokenizing, as (entity, character).
+HTML_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")]
 
 
 def social_tokens(text, strip_handles: bool = True, reduce_len: bool = True) -> Column:
     """Social-media tokenizer: words, numbers, emoticons, URLs and symbols.
 
-    Runs of three or more of one character are cut to three, handles
-    (``@name``) are dropped, and every token but emoticons is lower-cased.
+    HTML entities are decoded, runs of three or more of one character are
+    cut to three, handles (``@name``) are dropped, and every token but
+    emoticons is lower-cased.
     """
     out = _col(text)
+    for entity, char in HTML_ENTITIES:
+        out = F.replace(out, F.lit(entity), F.lit(char))
     if reduce_len:
         out = F.regexp_replace(out, F.lit(r"(.)\1{2,}"), F.lit("$1$1$1"))
     toks = F.regexp_extract_all(out, F.lit(SOCIAL_TOKEN), 0)
     if strip_handles:
-        toks = F.filter(toks, lambda t: ~t.startswith("@"))
+        toks = F.filter(toks, lambda t: ~t.rlike(r"^@[\p{L}\p{N}\p{M}_]+$"))
     return F.transform(
         toks, lambda t: F.when(t.rlike(_EMOTICON_ONLY), t).otherwise(F.lower(t)))

@@ -82,9 +82,11 @@ def test_stem_column_runs_on_executors(spark):
 
 
 def test_social_tokens(spark):
-    df = spark.createDataFrame([("RT @bob Sooooo haaappy :) see https://x.io/a #win ...",)], "t string")
-    out = df.select(tx.social_tokens("t")).first()[0]
-    assert out == ["rt", "sooo", "haaappy", ":)", "see", "https://x.io/a", "#win", "..."]
+    df = spark.createDataFrame([("RT @bob Sooooo haaappy :) see https://x.io/a #win ...",),
+                                ("don't re-use gr8 2day 3.14 a.b@mail.example &amp; <b> --> ;-P",)], "t string")
+    out = [r[0] for r in df.select(tx.social_tokens("t")).collect()]
+    assert out[0] == ["rt", "sooo", "haaappy", ":)", "see", "https://x.io/a", "#win", "..."]
+    assert out[1] == ["don't", "re-use", "gr8", "2day", "3.14", "a.b@mail.example", "&", "<b>", "-->", ";-P"]
 
 
 def test_thai_maximal_matching():
