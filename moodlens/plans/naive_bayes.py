@@ -14,7 +14,7 @@ from moodlens.operators.common import bounded_count, broadcast_if_small
 from moodlens.plans import sqltext as _q
 from moodlens.plans.messages import RECORD_TEXT_CTES
 from moodlens.plans.common import DEFAULT_MODEL, registry, round_doubles, stop_words
-from moodlens.session import job_folder
+from moodlens.session import job_folder, reliable_checkpoint
 from moodlens.sources.store import ModelStore
 from moodlens.sources.tables import table
 
@@ -219,12 +219,12 @@ def train_polarity_model(spark: SparkSession, posts: DataFrame, words: list[str]
     checked.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine)
     valid = checked.where(F.col("reason").isNull()).drop("reason")
     sample = sampling.head_tail_sample(valid, "post_id", limit)
-    sample = sample.checkpoint(eager=True)
+    sample = reliable_checkpoint(sample)
     sides = sampling.split_train_test(sample, "post_id", test_ratio, seed)
-    rows = sample.join(sides, "post_id").checkpoint(eager=True)
+    rows = reliable_checkpoint(sample.join(sides, "post_id"))
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
-    fitted = bayes.fit(train, words).checkpoint(eager=True)
+    fitted = reliable_checkpoint(bayes.fit(train, words))
     stats = fitted.agg(F.first("logprior").alias("p"), F.count(F.lit(1)).alias("v")).first()
     prior = float(stats["p"]) if stats["p"] is not None else float(bayes.class_prior(train).first()["logprior"])
     model = bayes.NaiveBayesModel(weights=fitted.select("token", "weight"), logprior=prior,
@@ -272,7 +272,7 @@ def save_model_version(spark: SparkSession, root: str, model_name: str = "polari
     """Fit on the whole valid corpus, store it as the next version, and read that version back."""
     store, _, _ = _training_folder(spark)
     words = stop_words(spark, root)
-    fitted = bayes.fit(_valid(spark, root), words).checkpoint(eager=True)
+    fitted = reliable_checkpoint(bayes.fit(_valid(spark, root), words))
     prior = float(fitted.select("logprior").first()["logprior"])
     version = store.save(model_name, fitted, prior, {"source": "labelled_posts"})
     return store.load_table(model_name, version)

@@ -62,3 +62,13 @@ def job_folder(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage.
+
+    The folder comes from the session (see :func:`checkpoint_dir`); the data
+    survives the loss of any executor, unlike a local checkpoint.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
