@@ -456,3 +456,23 @@ counts AS (SELECT token, class, count(*) AS n FROM occ GROUP BY token, class),
 pairs AS (SELECT DISTINCT toks.token, c.class FROM toks CROSS JOIN (VALUES (0), (1)) AS c(class))
 SELECT pairs.token, CAST(pairs.class AS INTEGER) AS class, CAST(coalesce(counts.n, 0) AS BIGINT) AS n
 FROM pairs LEFT JOIN counts ON pairs.token = counts.token AND pairs.class = counts.class"""
+
+EXPORT_PREDICTIONS_SQL = f"""WITH {_q.scores_cte()}
+SELECT post_id AS id, CAST({_q.binary_sql('score')} AS INTEGER) AS target FROM scores"""
+
+_PRODUCTION = "(SELECT max(version) FROM model_versions WHERE model_name = 'polarity-nb' AND stage = 'production')"
+
+SCORE_CORPUS_WITH_REGISTRY_SQL = f"""WITH {_q.scores_cte('polarity-nb', _PRODUCTION)}
+SELECT post_id, 'polarity-nb' AS model_name, CAST({_PRODUCTION} AS INTEGER) AS version, round(score, 6) AS score,
+  CAST({_q.polarity_sql('score')} AS INTEGER) AS label
+FROM scores"""
+
+ATTACH_WEIGHTS_SQL = f"""WITH {_q.STOP_CTE}, {_q.model_cte()},
+posts AS (SELECT DISTINCT ON (post_id) post_id, text FROM labelled_posts),
+t AS (SELECT post_id, {_q.model_tokens_sql('text', 'serve')} AS toks FROM posts, sw),
+e AS (SELECT post_id, CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS pos, unnest(toks) AS token
+      FROM t WHERE len(toks) > 0)
+SELECT e.post_id, e.pos, e.token, mw.weight FROM e LEFT JOIN mw ON e.token = mw.token
+UNION ALL
+SELECT post_id, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), CAST(NULL AS DOUBLE) FROM t
+WHERE toks IS NULL OR len(toks) = 0"""
