@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions.labels import polarity_label
+from moodlens.functions.time import utc_day, utc_hour
 from moodlens.functions.text import model_tokens
 from moodlens.operators import bayes, messages as msg, sampling, sketches
 from moodlens.plans import sqltext as _q
@@ -107,7 +108,7 @@ def label_shares_by_key(spark: SparkSession, root: str, model: tuple[str, int] =
 def key_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Messages, invalid messages and records per topic, key and UTC hour."""
     parsed = msg.with_parsed(msg.decode_messages(msg.dedupe(_topic(spark, root))))
-    return (parsed.groupBy("topic", "key", F.date_trunc("hour", "timestamp").alias("hour"))
+    return (parsed.groupBy("topic", "key", utc_hour("timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.count_if(F.col("reason").isNotNull()).alias("n_invalid"),
                  F.coalesce(F.sum(F.size("_elems")), F.lit(0)).cast("bigint").alias("n_records"))
@@ -197,7 +198,7 @@ def label_drift_by_day(spark: SparkSession, root: str, model: tuple[str, int] =
     s = bayes.score_texts(recs, RECORD_ID + ["timestamp"], "text", m, stop_words(spark, root))
     lab = s.withColumn("label", polarity_label("score"))
     n = F.count(F.lit(1))
-    out = lab.groupBy("topic", F.date_trunc("day", "timestamp").alias("day")).agg(
+    out = lab.groupBy("topic", utc_day("timestamp").alias("day")).agg(
         n.alias("n_records"), F.count_distinct("partition", "offset").alias("n_messages"),
         *_shares(F.col("label"), n))
     return round_doubles(out)
