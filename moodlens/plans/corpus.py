@@ -69,29 +69,28 @@ def tokenize_posts(spark: SparkSession, root: str) -> DataFrame:
 def preprocess_posts(spark: SparkSession, root: str) -> DataFrame:
     """Clean (train and serve), tokenize socially, drop stop words and punctuation, then stem.
 
-    Stemming runs once per distinct token: the token occurrences are
-    exploded with their positions, the distinct vocabulary is stemmed, and
-    the stems are joined back and re-assembled in order.
+    Both profiles are exploded together with their positions, the distinct
+    vocabulary is stemmed once, and the stems are joined back and regrouped
+    per post in one aggregation, in order and with repeats.
     """
     words = stop_words(spark, root)
     p = posts(spark, root).dropDuplicates(["post_id"]).select("post_id", "text")
-    out = None
-    for profile in ("train", "serve"):
-        toks = tx.drop_punctuation(tx.drop_stopwords(tx.social_tokens(tx.clean_text(F.col("text"), profile)), words))
-        ex = p.select("post_id", F.posexplode(toks).alias("pos", "token"))
-        vocab = ex.select("token").distinct()
-        stems = vocab.select("token", stem_column(F.col("token")).alias("stem"))
-        joined = ex.join(stems, "token")
-        packed = joined.groupBy("post_id").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("pos", "stem"))), lambda s: s["stem"])
-            .alias(f"{profile}_stems"))
-        out = packed if out is None else out.join(packed, "post_id", "full")
-    base = p.select("post_id")
-    res = base.join(out, "post_id", "left")
-    empty = F.array().cast("array<string>")
-    return res.select(
-        "post_id", F.coalesce("train_stems", empty).alias("train_stems"),
-        F.coalesce("serve_stems", empty).alias("serve_stems"))
+
+    def toks(profile):
+        return tx.drop_punctuation(tx.drop_stopwords(tx.social_tokens(tx.clean_text(F.col("text"), profile)), words))
+
+    both = F.array(*[F.struct(F.lit(pr).alias("profile"), toks(pr).alias("toks")) for pr in ("train", "serve")])
+    ex = (p.select("post_id", F.explode(both).alias("_p"))
+          .select("post_id", "_p.profile", F.posexplode_outer("_p.toks").alias("pos", "token")))
+    vocab = ex.where(F.col("token").isNotNull()).select("token").distinct()
+    stems = vocab.select("token", stem_column(F.col("token")).alias("stem"))
+    joined = ex.join(stems, "token", "left")
+
+    def stems_of(profile):
+        picked = F.when((F.col("profile") == profile) & F.col("token").isNotNull(), F.struct("pos", "stem"))
+        return F.transform(F.array_sort(F.collect_list(picked)), lambda s: s["stem"]).alias(f"{profile}_stems")
+
+    return joined.groupBy("post_id").agg(stems_of("train"), stems_of("serve"))
 
 
 def stem_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -145,3 +145,18 @@ def test_decoded_messages_match_python(spark, sf001):
     dec = lambda b: None if b is None else bytes(b).decode("utf-8", "replace")
     want = sorted((r["topic"], r["partition"], r["offset"], dec(r["key"]) or "", dec(r["value"]) or "") for r in raw)
     assert got == want
+
+
+def test_preprocessed_posts_equal_direct_stemming(spark, sf001):
+    from moodlens.functions import text as tx
+
+    got = {r["post_id"]: (r["train_stems"], r["serve_stems"]) for r in corpus.preprocess_posts(spark, sf001).collect()}
+    words = naive_bayes.stop_words(spark, sf001)
+
+    def toks(profile):
+        return tx.drop_punctuation(tx.drop_stopwords(tx.social_tokens(tx.clean_text(F.col("text"), profile)), words))
+
+    posts = corpus.posts(spark, sf001).dropDuplicates(["post_id"])
+    want = {r["post_id"]: ([porter.stem(t) for t in (r["a"] or [])], [porter.stem(t) for t in (r["b"] or [])])
+            for r in posts.select("post_id", toks("train").alias("a"), toks("serve").alias("b")).collect()}
+    assert got == want
