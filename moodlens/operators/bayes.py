@@ -87,18 +87,18 @@ def weight_expr(f_pos: Column, f_neg: Column, n_pos: Column, n_neg: Column, v: C
 
 def token_weights(totals: DataFrame) -> DataFrame:
     """token, f_pos, f_neg, weight: the smoothed log likelihood ratio of each token."""
-    stats = corpus_stats(totals)  # one row, so broadcasting it is bounded
-    return (totals.crossJoin(F.broadcast(stats))
-            .select("token", "f_pos", "f_neg",
-                    weight_expr(F.col("f_pos"), F.col("f_neg"), F.col("n_pos"),
-                                F.col("n_neg"), F.col("v")).alias("weight")))
+    # The one-row statistics enter as a scalar subquery; its aggregation reuses
+    # the exchange of ``totals``, so the vocabulary is counted once.
+    s = corpus_stats(totals).select(F.struct("v", "n_pos", "n_neg")).scalar()
+    return totals.select("token", "f_pos", "f_neg",
+                         weight_expr(F.col("f_pos"), F.col("f_neg"), s["n_pos"], s["n_neg"], s["v"]).alias("weight"))
 
 
 def fit(valid: DataFrame, stop_words: list[str]) -> DataFrame:
     """token, f_pos, f_neg, weight, logprior over the given valid rows."""
     weights = token_weights(token_totals(valid, stop_words))
-    prior = class_prior(valid).select("logprior")
-    return weights.crossJoin(F.broadcast(prior)).select("token", "f_pos", "f_neg", "weight", "logprior")
+    prior = class_prior(valid).select("logprior").scalar()
+    return weights.select("token", "f_pos", "f_neg", "weight", prior.alias("logprior"))
 
 
 # ---------------------------------------------------------------- scoring

@@ -131,12 +131,12 @@ def vocabulary_coverage(spark: SparkSession, root: str) -> DataFrame:
     """
     words = stop_words(spark, root)
     tc = _record_tokens(spark, root, words).groupBy("token").agg(F.count(F.lit(1)).alias("c"))
-    total = tc.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n_tokens"))
+    total = tc.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint")).scalar()
     weights = table(spark, root, "model_weights").select("model_name", "version", "token")
     versions = weights.select("model_name", "version").distinct()
     known = weights.join(tc, "token").groupBy("model_name", "version").agg(F.sum("c").alias("n_known"))
-    out = (versions.join(known, ["model_name", "version"], "left").crossJoin(F.broadcast(total))
-           .select("model_name", "version", "n_tokens",
+    out = (versions.join(known, ["model_name", "version"], "left")
+           .select("model_name", "version", total.alias("n_tokens"),
                    F.coalesce("n_known", F.lit(0)).cast("bigint").alias("n_known")))
     out = out.withColumn("coverage", F.coalesce(
         F.try_divide(F.col("n_known").cast("double"), F.col("n_tokens").cast("double")), F.lit(0.0)))
@@ -264,7 +264,7 @@ total AS (SELECT coalesce(sum(c), 0) AS n FROM tc),
 vers AS (SELECT DISTINCT model_name, version FROM model_weights),
 known AS (SELECT w.model_name, w.version, sum(tc.c) AS k FROM model_weights w JOIN tc ON w.token = tc.token
           GROUP BY w.model_name, w.version)
-SELECT vers.model_name, vers.version, CAST(total.n AS BIGINT) AS n_tokens,
-  CAST(coalesce(known.k, 0) AS BIGINT) AS n_known, round({_q.ratio_sql('coalesce(known.k, 0)', 'total.n')}, 6) AS coverage
-FROM vers CROSS JOIN total
-LEFT JOIN known ON vers.model_name = known.model_name AND vers.version = known.version"""
+SELECT vers.model_name, vers.version, CAST((SELECT n FROM total) AS BIGINT) AS n_tokens,
+  CAST(coalesce(known.k, 0) AS BIGINT) AS n_known,
+  round({_q.ratio_sql('coalesce(known.k, 0)', '(SELECT n FROM total)')}, 6) AS coverage
+FROM vers LEFT JOIN known ON vers.model_name = known.model_name AND vers.version = known.version"""

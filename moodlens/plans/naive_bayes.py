@@ -306,10 +306,10 @@ def cross_validate_naive_bayes(spark: SparkSession, root: str, k: int = 5, seed:
                                            F.col("v")).alias("weight"))
     docs_by_fold = rows.groupBy("fold").agg(F.count_if(F.col("class") == 1).alias("dp"),
                                             F.count_if(F.col("class") == 0).alias("dn"))
-    totals = docs_by_fold.agg(F.sum("dp").alias("dp_all"), F.sum("dn").alias("dn_all"))
-    priors = docs_by_fold.crossJoin(F.broadcast(totals)).select(
-        "fold", (F.log((F.col("dp_all") - F.col("dp")).cast("double"))
-                 - F.log((F.col("dn_all") - F.col("dn")).cast("double"))).alias("logprior"))
+    totals = docs_by_fold.agg(F.struct(F.sum("dp").alias("dp"), F.sum("dn").alias("dn"))).scalar()
+    priors = docs_by_fold.select(
+        "fold", (F.log((totals["dp"] - F.col("dp")).cast("double"))
+                 - F.log((totals["dn"] - F.col("dn")).cast("double"))).alias("logprior"))
     docs = rows.groupBy("post_id").agg(F.first("fold").alias("fold"), F.first("text").alias("text"),
                                        F.first("class").alias("truth"), F.count(F.lit(1)).alias("copies"))
     toks = docs.select("post_id", "fold", F.explode(model_tokens(F.col("text"), "serve", words)).alias("token"))
@@ -453,7 +453,8 @@ def version_disagreement(spark: SparkSession, root: str) -> DataFrame:
 
 LOOKUP_COUNTS_SQL = f"""WITH {_COUNTS}, {RECORD_TEXT_CTES},
 counts AS (SELECT token, class, count(*) AS n FROM occ GROUP BY token, class),
-pairs AS (SELECT DISTINCT toks.token, c.class FROM toks CROSS JOIN (VALUES (0), (1)) AS c(class))
+vocab AS (SELECT DISTINCT token FROM toks),
+pairs AS (SELECT token, 0 AS class FROM vocab UNION ALL SELECT token, 1 AS class FROM vocab)
 SELECT pairs.token, CAST(pairs.class AS INTEGER) AS class, CAST(coalesce(counts.n, 0) AS BIGINT) AS n
 FROM pairs LEFT JOIN counts ON pairs.token = counts.token AND pairs.class = counts.class"""
 
