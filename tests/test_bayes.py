@@ -58,6 +58,8 @@ def test_swapping_classes_negates_weights_and_prior(spark):
 def test_one_class_fails_naming_the_class(spark):
     with pytest.raises(Exception, match="class 0"):
         bayes.class_prior(_valid(spark, [(1, "good", 1)])).collect()
+    with pytest.raises(Exception, match="class 1"):
+        bayes.fit(_valid(spark, [(1, "bad", 0), (2, "dull", 0)]), []).collect()
 
 
 def test_weights_match_mllib_naive_bayes(spark):
