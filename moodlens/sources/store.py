@@ -99,9 +99,13 @@ class ModelStore:
 
     def load(self, name: str, version: int) -> NaiveBayesModel:
         """Load one version for scoring; fail when it or its weights are missing."""
-        row = self.version_row(name, version)
         w = self.version_weights(name, version)
-        n = w.count()
+        n_weights = w.agg(F.count(F.lit(1))).scalar()
+        rows = (self.versions().where((F.col("model_name") == name) & (F.col("version") == version))
+                .select("logprior", n_weights.alias("n")).limit(1).collect())
+        if not rows:
+            raise ModelVersionError(f"model {name!r} version {version} is not registered")
+        row, n = rows[0], rows[0]["n"]
         if n == 0:
             raise ModelVersionError(f"model {name!r} version {version} has no stored weights")
         return NaiveBayesModel(weights=w, logprior=float(row["logprior"]), name=name,
