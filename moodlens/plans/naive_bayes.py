@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodlens.functions.labels import binary_label, polarity_label
 from moodlens.functions.text import model_tokens
 from moodlens.operators import bayes, corpus, metrics, sampling
-from moodlens.operators.common import bounded_count, broadcast_if_small
+from moodlens.operators.common import broadcast_if_small
 from moodlens.plans import sqltext as _q
 from moodlens.plans.messages import RECORD_TEXT_CTES
 from moodlens.plans.common import DEFAULT_MODEL, registry, round_doubles, stop_words
@@ -142,10 +142,11 @@ def compare_model_versions(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("model_name", "version", "post_id").agg(F.sum("weight").alias("_sum")))
     # The registry is a small, size-checked table; each post carries the list of
     # scored versions and is expanded once per version.
-    if bounded_count(scored_versions, 10_000) > 10_000:
+    listed = scored_versions.limit(10_001).collect()
+    if len(listed) > 10_000:
         raise ValueError("more than 10,000 model versions to compare")
     vers = [F.struct(F.lit(r["model_name"]).alias("model_name"), F.lit(int(r["version"])).alias("version"),
-                     F.lit(float(r["logprior"])).alias("logprior")) for r in scored_versions.collect()]
+                     F.lit(float(r["logprior"])).alias("logprior")) for r in listed]
     pairs = docs.where(F.col("text").isNotNull()).select(
         "post_id", "truth", "copies", F.explode(F.array(*vers)).alias("_v")).select(
         "post_id", "truth", "copies", "_v.*")
@@ -423,9 +424,9 @@ def version_disagreement(spark: SparkSession, root: str) -> DataFrame:
     store = registry(spark, root)
     words = stop_words(spark, root)
     versions = store.versions_with_weights().where("has_weights")
-    if bounded_count(versions, 10_000) > 10_000:
+    vers = versions.select("model_name", "version", "logprior", "stage").limit(10_001).collect()
+    if len(vers) > 10_000:
         raise ValueError("more than 10,000 model versions to compare")
-    vers = versions.select("model_name", "version", "logprior", "stage").collect()
     docs = _distinct_posts(spark, root).where(F.col("text").isNotNull())
     toks = docs.select("post_id", F.explode(model_tokens(F.col("text"), "serve", words)).alias("token"))
     weights = store.weights().select("model_name", "version", "token", "weight")
