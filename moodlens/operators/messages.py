@@ -58,7 +58,7 @@ def with_parsed(decoded: DataFrame, fields: dict[str, str] | None = None,
     """
     fields = TEXT_FIELDS if fields is None else fields
     value = F.col("value")
-    v = F.try_parse_json(value)
+    v = F.col("_v")  # parsed once, below
     elems = F.try_variant_get(v, "$", "array<variant>")
     complete_array = F.rtrim(value).endswith("]")
     topic = F.col("topic")
@@ -71,7 +71,8 @@ def with_parsed(decoded: DataFrame, fields: dict[str, str] | None = None,
         return F.is_variant_null(e) | f.isNull() | ~F.coalesce(
             F.schema_of_variant(f).rlike(_TEXT_TYPES), F.lit(False))
 
-    df = decoded.withColumn("_e", elems).withColumn("_ok_json", v.isNotNull())
+    df = (decoded.withColumn("_v", F.try_parse_json(value))
+          .withColumn("_e", elems).withColumn("_ok_json", v.isNotNull()).drop("_v"))
     e = F.col("_e")
     reason = (F.when(value.isNull(), F.lit("null"))
               .when(~F.col("_ok_json"), F.lit("malformed"))
