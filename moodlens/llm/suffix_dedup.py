@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from moodlens.llm.batches import byte_column, chunks
 from moodlens.llm.rolling import SliceHasher, mix, sliding_min
-from moodlens.session import reliable_checkpoint
+from moodlens.llm.stored import stored
 
 MIN_LENGTH = 100
 # An anchor met in more surroundings than this is split over several tasks by its place in the window.
@@ -294,7 +294,7 @@ def remove_repeated_strings(docs: DataFrame, min_length: int = MIN_LENGTH) -> Da
              .select("doc_id", settled.alias("settled"), open_region.alias("open"))
              .where("settled is not null or open is not null")
              .groupBy("doc_id").agg(F.collect_list("settled").alias("settled"), F.collect_set("open").alias("open")))
-    found = reliable_checkpoint(found)
+    found = stored(found, "repeats")
 
     # Both joins below read the documents through the same exchange.
     texts = texts.repartition("doc_id")
