@@ -11,7 +11,7 @@ import numpy as np
 
 from moodlens.llm.rolling import SliceHasher, mix
 
-_STEP = np.uint64(0xC2B2AE3D27D4EB4F)
+_STEP = 0xC2B2AE3D27D4EB4F
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,11 +43,10 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np
     counts = np.diff(first)
     row = np.repeat(np.arange(len(counts)), counts)
     left = np.repeat(first[1:], counts) - np.arange(len(words))  # words from here to the end of the text
-    total, factor = np.zeros(len(words), np.uint64), _STEP
+    total = np.zeros(len(words), np.uint64)
     for j in range(size):
-        part = words[j:] * factor
+        part = words[j:] * np.uint64(pow(_STEP, j + 1, 1 << 64))
         part[left[: len(part)] <= j] = 0
         total[: len(part)] += part
-        factor = factor * _STEP if j % 2 else factor * _STEP + np.uint64(2)
     keep = (left >= size) | ((counts[row] < size) & (left == counts[row]))
     return mix(total[keep]), np.append(0, np.cumsum(np.bincount(row[keep], minlength=len(counts))))
