@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 MAX_LENGTH = 4096
 END_ID = 2
 _CACHED_WORDS = 600_000  # per worker; the cache starts anew beyond that
+_CACHED_LENGTH = 100
 _FLUSH_TOKENS = 1 << 21
 _PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
 _encoders: dict[str, "WordEncoder"] = {}
@@ -49,7 +50,9 @@ class WordEncoder:
         """Ids of a run of ASCII letters, or of ASCII marks: one piece for the model as it stands."""
         found = self._parts.get(part)
         if found is None:
-            found = self._parts[part] = self._ids([part.decode()])
+            found = self._ids([part.decode()])
+            if len(part) <= _CACHED_LENGTH:
+                self._parts[part] = found
         return found
 
     def _word(self, word: bytes) -> bytes:
@@ -69,7 +72,11 @@ class WordEncoder:
                 new = set(words)
             for word in new:
                 known[word] = self._word(word)
-        return b"".join([known[w] for w in words])
+        ids = b"".join([known[w] for w in words])
+        for word in new:
+            if len(word) > _CACHED_LENGTH:
+                del known[word]
+        return ids
 
 
 def _encoder(path: str) -> WordEncoder:

@@ -31,20 +31,24 @@ class PieceTokenizer:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         every = range(model.get_piece_size())
         self._byte_ids = [0] * 256
-        self._pieces: dict[str, tuple[int, float]] = {}
+        self._pieces: dict[str, tuple[list[int], float]] = {}
         self._texts: list[bytes] = [b""] * len(every)
         for i in every:
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self._byte_ids[int(piece[3:5], 16)] = i
                 self._texts[i] = bytes([int(piece[3:5], 16)])
-            elif not (model.is_control(i) or model.is_unknown(i)) and SPACE not in piece[1:]:
-                # A piece opens at most one word, so words can be searched one by one.
-                self._pieces[piece] = (i, model.get_score(i))
+            elif not (model.is_control(i) or model.is_unknown(i)) and SPACE not in piece[1:] and "\n" not in piece:
+                # A piece opens at most one word of one line, so words can be searched one by one.
+                self._pieces[piece] = ([i], model.get_score(i))
                 self._texts[i] = piece.replace(SPACE, " ").encode()
+        # Every beginning of a piece is a key; those that are no piece themselves have no value.
+        self._table = {p[:n]: None for p in self._pieces for n in range(1, len(p))} | self._pieces
+        self._pairs = {p[n:n + 2] for p in self._pieces for n in range(len(p) - 1)}
         self._longest = max(map(len, self._pieces))
         self._fallback = min(s for _, s in self._pieces.values()) - 10.0  # per byte: dearer than any piece
         self._words: dict[str, bytes] = {}
+        self._spaced: dict[str, bytes] = {}  # words after a space, by the word alone
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of the best-scoring segmentation, each yielded as soon as it is certain.
@@ -52,27 +56,26 @@ class PieceTokenizer:
         Spaces are written as SPACE. Characters without a piece become their
         UTF-8 bytes. Among equal scores the longest last piece wins.
         """
-        best = {0: 0.0}  # score of the best path to each position still in reach
+        best = {0: 0.0}  # score of the best path to each position ahead
         back: dict[int, tuple[int, list[int]]] = {}
-        done = 0
-        for end in range(1, len(text) + 1):
-            score, origin, ids = -np.inf, end - 1, []
-            for start in range(max(done, end - self._longest), end):
-                found = self._pieces.get(text[start:end])
-                if found and best[start] + found[1] > score:
-                    score, origin, ids = best[start] + found[1], start, [found[0]]
-            char = text[end - 1]
-            if char not in self._pieces:
-                raw = char.replace(SPACE, " ").encode("utf-8", "replace")
-                if best[end - 1] + self._fallback * len(raw) > score:
-                    score, origin = best[end - 1] + self._fallback * len(raw), end - 1
-                    ids = [self._byte_ids[b] for b in raw]
-            best[end], back[end] = score, (origin, ids)
-            best.pop(end - self._longest, None)
-            if end % self._longest and end < len(text):
+        table, longest, size, done = self._table, self._longest, len(text), 0
+        for start in range(size):
+            so_far = best.pop(start)
+            for end in range(start + 1, min(start + longest, size) + 1):
+                found = table.get(text[start:end], 0)
+                if found == 0:
+                    break  # no piece begins like this
+                if found and (end not in best or so_far + found[1] > best[end]):
+                    best[end], back[end] = so_far + found[1], (start, found[0])
+            if not table.get(text[start]):
+                raw = text[start].replace(SPACE, " ").encode("utf-8", "replace")
+                score = so_far + self._fallback * len(raw)
+                if start + 1 not in best or score > best[start + 1]:
+                    best[start + 1], back[start + 1] = score, (start, [self._byte_ids[b] for b in raw])
+            if start + 1 < size and (start + 1) % longest:
                 continue
             # Follow every path that can still go on back to the last boundary they share.
-            heads = {end} if end == len(text) else set(best)
+            heads = set(best)
             while len(heads) > 1:
                 last = max(heads)
                 heads.remove(last)
@@ -84,36 +87,58 @@ class PieceTokenizer:
                 path.append(ids)
             for ids in reversed(path):
                 yield from ids
-            back = {p: b for p, b in back.items() if p > meet}
-            done = meet
+            if start + 1 < size:
+                back = {p: b for p, b in back.items() if p > meet}
+                done = meet
 
     def _word(self, word: str) -> bytes:
+        if len(word) > 1 and word[-2:] not in self._pairs:
+            # No piece joins the last two characters, as before a comma: there is a boundary between them.
+            return self._word(word[:-1]) + self._word(word[-1])
         found = self._words.get(word)
         if found is None:
-            found = np.fromiter(self.stream(word), np.int32).tobytes()
+            found = np.array(list(self.stream(word)), np.int32).tobytes()
             if len(word) <= _CACHED_LENGTH:
                 if len(self._words) >= _CACHED_WORDS:
                     self._words.clear()
                 self._words[word] = found
         return found
 
+    def _after_space(self, words: list[str]) -> list[bytes]:
+        known = self._spaced
+        new = set(words).difference(known)
+        if new:
+            if len(known) + len(new) > _CACHED_WORDS:
+                known.clear()
+                new = set(words)
+            for w in new:
+                known[w] = self._word(SPACE + w)
+        found = [known[w] for w in words]
+        for w in new:
+            if len(w) > _CACHED_LENGTH:
+                del known[w]
+        return found
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, with the customary space put before it.
 
-        No piece reaches over a space, so words are searched one by one and
-        remembered. A SPACE character of the text itself is kept apart from a
-        space by its bytes.
+        No piece reaches over a space or a line end, so words are searched one by
+        one and remembered. A SPACE character of the text itself is kept apart
+        from a space by its bytes.
         """
         if not text:
             return np.zeros(0, np.int32)
         own = np.array([self._byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
-        word, out = self._word, []
+        word, spaced, out = self._word, self._after_space, []
         for n, part in enumerate(text.split(SPACE)):
-            first, *words = part.split(" ")
             if n:
                 out.append(own)
-            out.append(word(first) if n else word(SPACE + first))
-            out += [word(SPACE + w) for w in words]
+            for m, line in enumerate(part.split("\n")):
+                if m:
+                    out.append(word("\n"))
+                first, *words = line.split(" ")
+                out.append(word(first if n or m else SPACE + first))
+                out += spaced(words)
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids) -> str:

@@ -25,7 +25,7 @@ def full_search_score(t, text):
 
 def test_best_segmentation(pieces):
     rng = random.Random(1)
-    score = {i: s for i, s in pieces._pieces.values()}
+    score = {i[0]: s for i, s in pieces._pieces.values()}
     for _ in range(200):
         text = SPACE + "".join(rng.choice("aabeehinorstt\U0001f600é") for _ in range(rng.randint(0, 90)))
         ids = list(pieces.stream(text))
