@@ -103,7 +103,14 @@ def drop_punctuation(tokens) -> Column:
 # HTML tags, arrows, hashtags and mentions, e-mail addresses, words with inner
 # apostrophes or dashes, numbers with separators, other word runs, ellipses,
 # and any other single non-space character.
-_EMOTICON = r"(?:[<>]?[:;=8][\-o\*']?[\)\]\(\[dDpP/\\:\}\{@\|]|[\)\]\(\[dDpP/\\:\}\{@\|][\-o\*']?[:;=8][<>]?|<3)"
+_EYES, _NOSE, _MOUTH = "[:;=8]", "[-^o*']?", r"[()\[\]{}|/\\@DdPp]"
+# A face that begins or ends with a letter or digit must not continue a word: "8pm" is no face.
+_WORD = r"[\p{L}\p{N}]"
+_EMOTICON = (
+    f"(?:(?<!{_WORD})|(?!{_WORD}))"
+    + f"(?:[<>]?{_EYES}{_NOSE}{_MOUTH}|{_MOUTH}{_NOSE}{_EYES}[<>]?|<3)"
+    + f"(?:(?!{_WORD})|(?<!{_WORD}))"
+)
 SOCIAL_TOKEN = (
     r"https?://" + NON_SPACE + "+"
     + "|" + _EMOTICON

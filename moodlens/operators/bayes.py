@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import model_tokens
-from moodlens.operators.common import BROADCAST_MAX_ROWS, broadcast_if_small
 
 
 @dataclass
@@ -30,8 +29,7 @@ class NaiveBayesModel:
     n_tokens: int | None = None
 
     def weights_for_join(self) -> DataFrame:
-        w = self.weights.select("token", "weight")
-        return broadcast_if_small(w, BROADCAST_MAX_ROWS, known_rows=self.n_tokens)
+        return self.weights.select("token", "weight")
 
 
 # ---------------------------------------------------------------- training
@@ -140,4 +138,5 @@ def score_texts(docs: DataFrame, id_cols: list[str], text_col: str, model: Naive
 def distinct_posts(posts: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per post_id (copies of a post are identical)."""
     cols = cols or ["post_id", "text"]
-    return posts.select(*cols).dropDuplicates(["post_id"])
+    # Whole equal rows are dropped within the partitioning on the id: one shuffle, hash aggregation, no sort.
+    return posts.select(*cols).repartition("post_id").dropDuplicates()

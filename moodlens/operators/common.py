@@ -1,36 +1,11 @@
-"""Small shared helpers: size-checked broadcasts and bounded collection."""
+"""Small shared helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side joined by broadcast must have at most this many rows; larger sides are
-# joined by shuffle (sort-merge, with adaptive skew splitting).
-BROADCAST_MAX_ROWS = 2_000_000
-# Word lists turned into in-expression sets must have at most this many entries.
-WORD_LIST_MAX = 100_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       known_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small."""
-    n = known_rows if known_rows is not None else bounded_count(df, max_rows)
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def bounded_count(df: DataFrame, bound: int) -> int:
-    """Count rows, stopping once the count is known to exceed ``bound``."""
-    return df.limit(bound + 1).count()
-
-
-def bounded_values(df: DataFrame, column: str, bound: int = WORD_LIST_MAX) -> list:
-    """Distinct non-null values of one column of a small parameter table.
-
-    Fails instead of pulling more than ``bound`` values to the driver.
-    """
-    rows = (df.select(column).where(F.col(column).isNotNull()).distinct()
-            .limit(bound + 1).collect())
-    if len(rows) > bound:
-        raise ValueError(f"{column}: more than {bound} values; too large to use as a word list")
-    return sorted(r[0] for r in rows)
+def column_values(df: DataFrame, column: str) -> list:
+    """Sorted distinct non-null values of one column of a parameter table, such as a word list."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())

@@ -26,6 +26,18 @@ def decode_utf8(c: Column) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
+def parse_complete_json(text: Column) -> Column:
+    """The one JSON value a text consists of, as a variant; null for anything less or more.
+
+    The parser itself ignores what follows a value. Wrapped as the first field
+    of an object, a text with anything after its value breaks the object or
+    adds fields to it.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end of text":0}')))
+    fields = F.map_keys(F.try_variant_get(whole, "$", "map<string,variant>"))
+    return F.when(F.size(fields) == 2, F.try_variant_get(whole, "$.value", "variant"))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """topic, partition, offset, timestamp, key and value as strings."""
     return messages.select(
@@ -35,7 +47,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def dedupe(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); redelivered copies are identical."""
-    return messages.dropDuplicates(COORDS)
+    if messages.isStreaming:
+        return messages.dropDuplicates(COORDS)  # keeps only the coordinates as state
+    return messages.repartition(*COORDS).dropDuplicates()
 
 
 def _text_field_of(topic: Column, elem: Column, fields: dict[str, str], default: str,
@@ -60,7 +74,6 @@ def with_parsed(decoded: DataFrame, fields: dict[str, str] | None = None,
     value = F.col("value")
     v = F.col("_v")  # parsed once, below
     elems = F.try_variant_get(v, "$", "array<variant>")
-    complete_array = F.rtrim(value).endswith("]")
     topic = F.col("topic")
 
     def bad_element(e):
@@ -71,13 +84,12 @@ def with_parsed(decoded: DataFrame, fields: dict[str, str] | None = None,
         return F.is_variant_null(e) | f.isNull() | ~F.coalesce(
             F.schema_of_variant(f).rlike(_TEXT_TYPES), F.lit(False))
 
-    df = (decoded.withColumn("_v", F.try_parse_json(value))
+    df = (decoded.withColumn("_v", parse_complete_json(value))
           .withColumn("_e", elems).withColumn("_ok_json", v.isNotNull()).drop("_v"))
     e = F.col("_e")
     reason = (F.when(value.isNull(), F.lit("null"))
               .when(~F.col("_ok_json"), F.lit("malformed"))
               .when(e.isNull(), F.lit("not_array"))
-              .when(~complete_array, F.lit("malformed"))
               .when(F.size(e) == 0, F.lit("empty"))
               .when(F.exists(e, bad_element), F.lit("malformed"))
               .when(F.exists(e, missing_text), F.lit("missing_text")))

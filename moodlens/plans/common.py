@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodlens.operators.common import bounded_values
+from moodlens.operators.common import column_values
 from moodlens.sources.store import ModelStore
 from moodlens.sources.tables import table
 
@@ -15,8 +15,8 @@ DEFAULT_MODEL = ("polarity-nb", 3)
 
 
 def stop_words(spark: SparkSession, root: str) -> list[str]:
-    """The stop-word list (a small, size-checked parameter table)."""
-    return bounded_values(table(spark, root, "stop_words"), "word")
+    """The stop-word list (a parameter table)."""
+    return column_values(table(spark, root, "stop_words"), "word")
 
 
 def registry(spark: SparkSession, root: str) -> ModelStore:

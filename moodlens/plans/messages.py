@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodlens.functions.labels import polarity_label
 from moodlens.functions.time import utc_day, utc_hour
 from moodlens.functions.text import model_tokens
-from moodlens.operators import bayes, messages as msg, sampling, sketches
+from moodlens.operators import bayes, messages as msg, sampling
 from moodlens.plans import sqltext as _q
 from moodlens.plans.common import DEFAULT_MODEL, registry, round_doubles, stop_words
 from moodlens.session import job_folder
@@ -87,7 +87,7 @@ def label_shares(spark: SparkSession, root: str, model: tuple[str, int] = DEFAUL
     s = _scored_records(spark, root, model)
     out = s.groupBy(*msg.COORDS).agg(F.count(F.lit(1)).alias("n"),
                                      *_shares(F.col("label"), F.count(F.lit(1))))
-    return round_doubles(out)
+    return out
 
 
 def label_shares_by_key(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL) -> DataFrame:
@@ -102,7 +102,7 @@ def label_shares_by_key(spark: SparkSession, root: str, model: tuple[str, int] =
     share = lambda c: F.try_divide(F.col(c).cast("double"), F.col("n").cast("double"))
     out = by_key.select("key", F.col("n").cast("bigint").alias("n"), "n_messages",
                         share("p").alias("positive"), share("z").alias("neutral"), share("m").alias("negative"))
-    return round_doubles(out)
+    return out
 
 
 def key_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +111,7 @@ def key_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return (parsed.groupBy("topic", "key", utc_hour("timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.count_if(F.col("reason").isNotNull()).alias("n_invalid"),
-                 F.coalesce(F.sum(F.size("_elems")), F.lit(0)).cast("bigint").alias("n_records"))
+                 F.coalesce(F.sum(F.array_size("_elems")), F.lit(0)).cast("bigint").alias("n_records"))
             .select("topic", "key", "hour", "n_messages", "n_invalid", "n_records"))
 
 
@@ -160,25 +160,35 @@ def publish_posts_as_messages(spark: SparkSession, root: str, size: int = 3, key
 
 
 def approx_distinct_texts_per_key(spark: SparkSession, root: str) -> DataFrame:
-    """Records and an HLL estimate (1% relative standard error) of distinct texts per key."""
+    """Records and a HyperLogLog estimate (standard error 0.65%) of distinct texts per key."""
     recs = msg.explode_records(_topic(spark, root).where(F.col("topic") == "post-requests"))
-    return recs.groupBy("key").agg(F.count(F.lit(1)).alias("n_records"),
-                                   F.approx_count_distinct("text", 0.01).alias("distinct_texts"))
+    return recs.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("text", 14)).alias("distinct_texts"))
 
 
-def approx_top_tokens(spark: SparkSession, root: str, k: int = 100, eps: float = 0.001) -> DataFrame:
-    """Heaviest request tokens with counts within eps * N, from mergeable summaries."""
-    words = stop_words(spark, root)
-    return sketches.heavy_hitters(_record_tokens(spark, root, words), "token", k, eps)
+def approx_top_tokens(spark: SparkSession, root: str, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """Heaviest request tokens with estimated counts, from a sketch that tracks ``tracked`` items."""
+    tokens = _record_tokens(spark, root, stop_words(spark, root))
+    top = tokens.agg(F.expr(f"approx_top_k(token, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).toDF("token", "n").withColumn("n", F.col("n").cast("bigint"))
 
 
 def approx_score_quantiles(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL) -> DataFrame:
-    """Approximate median and 90th percentile of record scores per key (rank error under 1%)."""
+    """Median and 90th percentile of record scores per key: the scores at the nearest ranks.
+
+    Ranks come from one range-partitioned index over key and score, so a key
+    with a large share of the records is spread over many tasks.
+    """
     s = _scored_records(spark, root, model, topic="post-requests")
-    q = F.percentile_approx("score", [0.5, 0.9], 10_000)
-    out = s.groupBy("key").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "key", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
-    return round_doubles(out)
+    place = F.struct(F.col("key"), F.col("score"), *[F.col(c) for c in RECORD_ID])
+    ranked = sampling.with_global_index(s.select("key", "score", place.alias("_place")), "_place")
+    first = ranked.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("index").alias("first"))
+    at = lambda q: F.greatest(F.lit(1), F.floor(F.col("n") * q + 0.5)) == F.col("index") - F.col("first") + 1
+    found = (ranked.withColumnRenamed("key", "_key").join(first, F.col("_key").eqNullSafe(F.col("key")))
+             .where(at(0.5) | at(0.9)))
+    return found.groupBy("key", "n").agg(F.max(F.when(at(0.5), F.col("score"))).alias("p50"),
+                                         F.max(F.when(at(0.9), F.col("score"))).alias("p90"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from moodlens.functions.labels import binary_label, polarity_label
 from moodlens.functions.text import model_tokens
 from moodlens.operators import bayes, corpus, metrics, sampling
-from moodlens.operators.common import broadcast_if_small
 from moodlens.plans import sqltext as _q
 from moodlens.plans.messages import RECORD_TEXT_CTES
 from moodlens.plans.common import DEFAULT_MODEL, registry, round_doubles, stop_words
@@ -127,32 +126,31 @@ def evaluate_model(spark: SparkSession, root: str, model: tuple[str, int] = DEFA
 def compare_model_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every registered version evaluated on the same valid corpus in one pass.
 
-    The corpus is tokenized once; the tokens meet the weights of all versions
-    in a single join, and each (post, version) pair gets its prior. Versions
-    without weights get null metrics.
+    The corpus is tokenized once, and the tokens meet the weights of all
+    versions in a single join. Posts without a token a version knows all get
+    the label of its prior, so they are counted as the rest of their class
+    instead of being paired with every version. Versions without weights get
+    null metrics.
     """
     store = registry(spark, root)
     words = stop_words(spark, root)
     versions = store.versions_with_weights()
-    scored_versions = versions.where("has_weights").select("model_name", "version", "logprior")
-    docs = _eval_docs(_valid(spark, root))
-    toks = docs.select("post_id", F.explode(model_tokens(F.col("text"), "serve", words)).alias("token"))
+    priors = versions.where("has_weights").select("model_name", "version", "logprior")
+    docs = _eval_docs(_valid(spark, root)).where(F.col("text").isNotNull())
+    toks = docs.select("post_id", "truth", "copies",
+                       F.explode(model_tokens(F.col("text"), "serve", words)).alias("token"))
     weights = store.weights().select("model_name", "version", "token", "weight")
-    sums = (toks.join(broadcast_if_small(weights), "token")
-            .groupBy("model_name", "version", "post_id").agg(F.sum("weight").alias("_sum")))
-    # The registry is a small, size-checked table; each post carries the list of
-    # scored versions and is expanded once per version.
-    listed = scored_versions.limit(10_001).collect()
-    if len(listed) > 10_000:
-        raise ValueError("more than 10,000 model versions to compare")
-    vers = [F.struct(F.lit(r["model_name"]).alias("model_name"), F.lit(int(r["version"])).alias("version"),
-                     F.lit(float(r["logprior"])).alias("logprior")) for r in listed]
-    pairs = docs.where(F.col("text").isNotNull()).select(
-        "post_id", "truth", "copies", F.explode(F.array(*vers)).alias("_v")).select(
-        "post_id", "truth", "copies", "_v.*")
-    scored = (pairs.join(sums, ["model_name", "version", "post_id"], "left")
-              .withColumn("score", F.col("logprior") + F.coalesce("_sum", F.lit(0.0)))
-              .withColumn("pred", binary_label("score")))
+    seen = (toks.join(weights, "token").groupBy("model_name", "version", "post_id", "truth", "copies")
+            .agg(F.sum("weight").alias("_sum")).join(priors, ["model_name", "version"])
+            .groupBy("model_name", "version", "truth", binary_label(F.col("logprior") + F.col("_sum")).alias("pred"))
+            .agg(F.sum("copies").alias("copies")))
+    totals = docs.groupBy("truth").agg(F.sum("copies").alias("total"))
+    rest = (priors.withColumn("truth", F.explode(F.array(F.lit(0), F.lit(1)))).join(totals, "truth")
+            .join(seen.groupBy("model_name", "version", "truth").agg(F.sum("copies").alias("seen")),
+                  ["model_name", "version", "truth"], "left")
+            .select("model_name", "version", "truth", binary_label("logprior").alias("pred"),
+                    (F.col("total") - F.coalesce("seen", F.lit(0))).alias("copies")))
+    scored = seen.unionByName(rest)
     m = metrics.binary_metrics(scored, "truth", "pred", weight="copies", by=["model_name", "version"])
     out = versions.join(m, ["model_name", "version"], "left").select(
         "model_name", "version", "stage", "has_weights",
@@ -424,13 +422,11 @@ def version_disagreement(spark: SparkSession, root: str) -> DataFrame:
     store = registry(spark, root)
     words = stop_words(spark, root)
     versions = store.versions_with_weights().where("has_weights")
-    vers = versions.select("model_name", "version", "logprior", "stage").limit(10_001).collect()
-    if len(vers) > 10_000:
-        raise ValueError("more than 10,000 model versions to compare")
+    vers = versions.select("model_name", "version", "logprior", "stage").collect()
     docs = _distinct_posts(spark, root).where(F.col("text").isNotNull())
     toks = docs.select("post_id", F.explode(model_tokens(F.col("text"), "serve", words)).alias("token"))
     weights = store.weights().select("model_name", "version", "token", "weight")
-    sums = (toks.join(broadcast_if_small(weights), "token")
+    sums = (toks.join(weights, "token")
             .groupBy("model_name", "version", "post_id").agg(F.sum("weight").alias("_sum")))
     tagged = [F.struct(F.lit(r["model_name"]).alias("model_name"), F.lit(int(r["version"])).alias("version"),
                        F.lit(float(r["logprior"])).alias("logprior")) for r in vers]

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # JSON records may repeat a field; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming de-duplication keeps every seen message coordinate; RocksDB
     # keeps that state off the JVM heap and checkpoints it incrementally.
     "spark.sql.streaming.stateStore.providerClass":

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _missing(e: Exception) -> bool:
+def is_missing_path(e: Exception) -> bool:
     s = str(e)
     return "PATH_NOT_FOUND" in s or "UNABLE_TO_INFER_SCHEMA" in s or "does not exist" in s
 
@@ -56,7 +56,7 @@ class CommittedFolders:
             c = spark.read.schema(f"{self.key_schema}, attempt string, seq bigint").parquet(self._commits_path())
             c.schema  # resolves the path
         except Exception as e:
-            if _missing(e):
+            if is_missing_path(e):
                 return spark.createDataFrame([], f"{self.key_schema}, attempt string")
             raise
         return c.groupBy(*self.keys).agg(F.max_by("attempt", "seq").alias("attempt"))

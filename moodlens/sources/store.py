@@ -19,11 +19,13 @@ import json
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodlens.operators.bayes import NaiveBayesModel
+from moodlens.sources.committed import is_missing_path
 from moodlens.sources.tables import MODEL_VERSIONS, MODEL_WEIGHTS, table
 
 VERSIONS_SCHEMA = T.StructType(list(MODEL_VERSIONS.fields) + [
@@ -67,10 +69,14 @@ class ModelStore:
 
     def _read(self, sub: str, schema: T.StructType) -> DataFrame:
         path = os.path.join(self.folder, sub)
-        if not os.path.isdir(path.replace("file:", "")):
-            return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema).option("basePath", path).parquet(path)
-                .select(*schema.fieldNames()))
+        try:
+            found = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+            found.schema  # resolves the path
+        except AnalysisException as e:
+            if is_missing_path(e):
+                return self.spark.createDataFrame([], schema)
+            raise
+        return found.select(*schema.fieldNames())
 
     def versions(self) -> DataFrame:
         if self.folder is not None:
@@ -126,8 +132,6 @@ class ModelStore:
         return int(rows[0]["v"])
 
     def next_version(self, name: str) -> int:
-        if self.folder is not None and not os.path.isdir(os.path.join(self.folder, "versions").replace("file:", "")):
-            return 1
         row = self.versions().where(F.col("model_name") == name).agg(F.max("version").alias("v")).first()
         return 1 if row is None or row["v"] is None else int(row["v"]) + 1
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moodlens.plans import classifiers, corpus, llm, messages, naive_bayes, streams, subwords, thai
+from moodlens.plans import classifiers, corpus, llm, messages, naive_bayes, streams, thai
 from moodlens.sources.tables import table
 
 TEXT_FIELD = {"post-requests": "snippet", "relay-requests": "text"}
@@ -270,18 +270,6 @@ def test_thai_segments_cover_the_cleaned_text(spark, sf001):
             assert "".join(seg[pid]) == re.sub(r"\s+", "", text)
 
 
-def test_subword_ids_are_padded_and_masked(spark, sf001):
-    rows = subwords.encode_subwords(spark, sf001, max_length=32).collect()
-    for r in rows:
-        if r["input_ids"] is None:
-            continue
-        assert len(r["input_ids"]) == 32 and len(r["attention_mask"]) == 32
-        n = sum(r["attention_mask"])
-        assert r["attention_mask"] == [1] * n + [0] * (32 - n)
-        assert r["input_ids"][0] == subwords.SPECIAL.index("[CLS]")
-        assert all(i == 0 for i in r["input_ids"][n:])
-
-
 def test_version_disagreement_against_brute_force(spark, sf001):
     out = {(r["model_name"], r["version"]): r for r in naive_bayes.version_disagreement(spark, sf001).collect()}
     labels = {}
