@@ -119,8 +119,12 @@ def _train_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Train on at most ``per_language`` documents of each language, chosen by a hash of their ids."""
-    chosen = (docs.where("doc_id is not null and lang is not null and text is not null")
-              .select("doc_id", "lang", F.xxhash64(F.col("doc_id").cast("string")).alias("draw"))
+    labelled = (docs.where("doc_id is not null and lang is not null and text is not null")
+                .select("doc_id", "lang", F.xxhash64(F.col("doc_id").cast("string")).alias("hash"))
+                .withColumn("draw", F.pmod("hash", F.lit(1 << 30)) / float(1 << 30)))
+    # A first draw of about four times the sample keeps a large language out of one task; the table has a row a language.
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
+    chosen = (labelled.join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("size") <= 4 * per_language)
               .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id")))
               .where(F.col("place") <= per_language).select("doc_id"))
     # At most per_language ids for each language: small whatever the corpus.
