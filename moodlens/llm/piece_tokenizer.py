@@ -9,6 +9,7 @@ A text of any length is therefore encoded in constant memory.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside pieces
-_CACHED_WORDS = 500_000  # per worker; the cache starts anew beyond that
+_CACHED_WORDS = 400_000  # per worker; the cache starts anew beyond that
 _CACHED_LENGTH = 64
 _tokenizers: dict[str, "PieceTokenizer"] = {}
 
@@ -32,23 +33,23 @@ class PieceTokenizer:
         every = range(model.get_piece_size())
         self._byte_ids = [0] * 256
         self._pieces: dict[str, tuple[list[int], float]] = {}
-        self._texts: list[bytes] = [b""] * len(every)
+        texts: list[bytes] = [b""] * len(every)
         for i in every:
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self._byte_ids[int(piece[3:5], 16)] = i
-                self._texts[i] = bytes([int(piece[3:5], 16)])
+                texts[i] = bytes([int(piece[3:5], 16)])
             elif not (model.is_control(i) or model.is_unknown(i)) and SPACE not in piece[1:] and "\n" not in piece:
                 # A piece opens at most one word of one line, so words can be searched one by one.
                 self._pieces[piece] = ([i], model.get_score(i))
-                self._texts[i] = piece.replace(SPACE, " ").encode()
+                texts[i] = piece.replace(SPACE, " ").encode()
         # Every beginning of a piece is a key; those that are no piece themselves have no value.
         self._table = {p[:n]: None for p in self._pieces for n in range(1, len(p))} | self._pieces
+        self._texts = np.array(texts, object)
         self._pairs = {p[n:n + 2] for p in self._pieces for n in range(len(p) - 1)}
         self._longest = max(map(len, self._pieces))
         self._fallback = min(s for _, s in self._pieces.values()) - 10.0  # per byte: dearer than any piece
         self._words: dict[str, bytes] = {}
-        self._spaced: dict[str, bytes] = {}  # words after a space, by the word alone
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of the best-scoring segmentation, each yielded as soon as it is certain.
@@ -92,31 +93,17 @@ class PieceTokenizer:
                 done = meet
 
     def _word(self, word: str) -> bytes:
-        if len(word) > 1 and word[-2:] not in self._pairs:
-            # No piece joins the last two characters, as before a comma: there is a boundary between them.
-            return self._word(word[:-1]) + self._word(word[-1])
-        found = self._words.get(word)
+        """Ids of a word, its stem's ids remembered where a mark follows it."""
+        known = self._words
+        found = known.get(word)
         if found is None:
-            found = np.array(list(self.stream(word)), np.int32).tobytes()
+            if len(word) > 1 and word[-2:] not in self._pairs:
+                # No piece joins the last two characters, as before a comma: there is a boundary between them.
+                found = self._word(word[:-1]) + self._word(word[-1])
+            else:
+                found = array("i", self.stream(word)).tobytes()
             if len(word) <= _CACHED_LENGTH:
-                if len(self._words) >= _CACHED_WORDS:
-                    self._words.clear()
-                self._words[word] = found
-        return found
-
-    def _after_space(self, words: list[str]) -> list[bytes]:
-        known = self._spaced
-        new = set(words).difference(known)
-        if new:
-            if len(known) + len(new) > _CACHED_WORDS:
-                known.clear()
-                new = set(words)
-            for w in new:
-                known[w] = self._word(SPACE + w)
-        found = [known[w] for w in words]
-        for w in new:
-            if len(w) > _CACHED_LENGTH:
-                del known[w]
+                known[word] = found
         return found
 
     def encode(self, text: str) -> np.ndarray:
@@ -128,23 +115,27 @@ class PieceTokenizer:
         """
         if not text:
             return np.zeros(0, np.int32)
-        own = np.array([self._byte_ids[b] for b in SPACE.encode()], np.int32).tobytes()
-        word, spaced, out = self._word, self._after_space, []
+        if len(self._words) > _CACHED_WORDS:
+            self._words.clear()
+        own = array("i", [self._byte_ids[b] for b in SPACE.encode()]).tobytes()
+        word, known, out = self._word, self._words, []
         for n, part in enumerate(text.split(SPACE)):
             if n:
                 out.append(own)
             for m, line in enumerate(part.split("\n")):
                 if m:
                     out.append(word("\n"))
-                first, *words = line.split(" ")
-                out.append(word(first if n or m else SPACE + first))
-                out += spaced(words)
+                elif not n:
+                    line = " " + line
+                # Every word but a line's first keeps its space.
+                first, *words = line.replace(" ", " " + SPACE).split(" ")
+                out.append(word(first) if first else b"")
+                out += [known[w] if w in known else word(w) for w in words]
         return np.frombuffer(b"".join(out), np.int32)
 
-    def decode(self, ids) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The exact text that was encoded."""
-        texts = self._texts
-        return b"".join([texts[i] for i in ids])[1:].decode("utf-8", "replace")
+        return b"".join(self._texts[ids].tolist())[1:].decode("utf-8", "replace")
 
 
 def tokenizer(path: str) -> PieceTokenizer:
@@ -188,7 +179,7 @@ def decode_documents(encoded: DataFrame, vocabulary_path: str | None = None) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = tokenizer(path).decode
         for batch in batches:
-            texts = [None if ids is None else decode(ids) for ids in batch.column(2).to_pylist()]
+            texts = [decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch.column(2)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=["doc_id", "n_tokens", "ids", "text"])
 
