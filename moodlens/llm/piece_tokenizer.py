@@ -43,8 +43,13 @@ class PieceTokenizer:
                 # A piece opens at most one word of one line, so words can be searched one by one.
                 self._pieces[piece] = ([i], model.get_score(i))
                 texts[i] = piece.replace(SPACE, " ").encode()
-        # Every beginning of a piece is a key; those that are no piece themselves have no value.
-        self._table = {p[:n]: None for p in self._pieces for n in range(1, len(p))} | self._pieces
+        # A tree of characters; a node's entry "" is the piece that ends there.
+        self._tree: dict = {}
+        for piece, found in self._pieces.items():
+            node = self._tree
+            for char in piece:
+                node = node.setdefault(char, {})
+            node[""] = found
         self._texts = np.array(texts, object)
         self._pairs = {p[n:n + 2] for p in self._pieces for n in range(len(p) - 1)}
         self._longest = max(map(len, self._pieces))
@@ -57,39 +62,43 @@ class PieceTokenizer:
         Spaces are written as SPACE. Characters without a piece become their
         UTF-8 bytes. Among equal scores the longest last piece wins.
         """
-        best = {0: 0.0}  # score of the best path to each position ahead
-        back: dict[int, tuple[int, list[int]]] = {}
-        table, longest, size, done = self._table, self._longest, len(text), 0
+        # The best path to each position since the last certain boundary: score, previous position, ids.
+        paths: dict[int, tuple[float, int, list[int]]] = {0: (0.0, 0, [])}
+        tree, longest, size, done = self._tree, self._longest, len(text), 0
         for start in range(size):
-            so_far = best.pop(start)
-            for end in range(start + 1, min(start + longest, size) + 1):
-                found = table.get(text[start:end], 0)
-                if found == 0:
+            so_far, node, end = paths[start][0], tree, start
+            for char in text[start:start + longest]:
+                node = node.get(char)
+                if node is None:
                     break  # no piece begins like this
-                if found and (end not in best or so_far + found[1] > best[end]):
-                    best[end], back[end] = so_far + found[1], (start, found[0])
-            if not table.get(text[start]):
+                end += 1
+                if "" in node:
+                    ids, score = node[""]
+                    score += so_far
+                    if end not in paths or score > paths[end][0]:
+                        paths[end] = score, start, ids
+            if text[start] not in self._pieces:
                 raw = text[start].replace(SPACE, " ").encode("utf-8", "replace")
                 score = so_far + self._fallback * len(raw)
-                if start + 1 not in best or score > best[start + 1]:
-                    best[start + 1], back[start + 1] = score, (start, [self._byte_ids[b] for b in raw])
+                if start + 1 not in paths or score > paths[start + 1][0]:
+                    paths[start + 1] = score, start, [self._byte_ids[b] for b in raw]
             if start + 1 < size and (start + 1) % longest:
                 continue
             # Follow every path that can still go on back to the last boundary they share.
-            heads = set(best)
+            heads = {size} if start + 1 == size else {p for p in paths if p > start}
             while len(heads) > 1:
                 last = max(heads)
                 heads.remove(last)
-                heads.add(back[last][0])
+                heads.add(paths[last][1])
             meet = at = heads.pop()
-            path = []
+            certain = []
             while at > done:
-                at, ids = back.pop(at)
-                path.append(ids)
-            for ids in reversed(path):
+                _, at, ids = paths[at]
+                certain.append(ids)
+            for ids in reversed(certain):
                 yield from ids
             if start + 1 < size:
-                back = {p: b for p, b in back.items() if p > meet}
+                paths = {p: path for p, path in paths.items() if p >= meet}
                 done = meet
 
     def _word(self, word: str) -> bytes:
