@@ -19,8 +19,9 @@ def stop_words(spark: SparkSession, root: str) -> list[str]:
     return column_values(table(spark, root, "stop_words"), "word")
 
 
-def registry(spark: SparkSession, root: str) -> ModelStore:
-    return ModelStore.from_tables(spark, root)
+def registry(spark: SparkSession, root: str, store: str | None = None) -> ModelStore:
+    """The model store in folder ``store``, or the one formed by the tables under ``root``."""
+    return ModelStore.at(spark, store) if store else ModelStore.from_tables(spark, root)
 
 
 def round_doubles(df: DataFrame, digits: int = 6) -> DataFrame:

@@ -61,8 +61,9 @@ def lookup_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
-def _model(spark: SparkSession, root: str, model: tuple[str, int]) -> bayes.NaiveBayesModel:
-    return registry(spark, root).load(*model)
+def _model(spark: SparkSession, root: str, model: tuple[str, int],
+           store: str | None = None) -> bayes.NaiveBayesModel:
+    return registry(spark, root, store).load(*model)
 
 
 def _distinct_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -93,9 +94,13 @@ def binary_labels(spark: SparkSession, root: str, model: tuple[str, int] = DEFAU
     return round_doubles(s.select("post_id", "score", binary_label("score").alias("label")))
 
 
-def predict_polarity(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL) -> DataFrame:
-    """post_id, raw text, score and three-way label of every distinct post."""
-    m = _model(spark, root, model)
+def predict_polarity(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL,
+                     store: str | None = None) -> DataFrame:
+    """post_id, raw text, score and three-way label of every distinct post.
+
+    ``store`` is a folder that training wrote versions to.
+    """
+    m = _model(spark, root, model, store)
     docs = _distinct_posts(spark, root)
     s = bayes.score_texts(docs, ["post_id"], "text", m, stop_words(spark, root))
     out = docs.join(s, "post_id").select("post_id", "text", "score", polarity_label("score").alias("label"))
@@ -116,8 +121,9 @@ def evaluate_docs(docs: DataFrame, m: bayes.NaiveBayesModel, words: list[str]) -
     return metrics.binary_metrics(scored, "truth", "pred", weight="copies")
 
 
-def evaluate_model(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL) -> DataFrame:
-    m = _model(spark, root, model)
+def evaluate_model(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL,
+                   store: str | None = None) -> DataFrame:
+    m = _model(spark, root, model, store)
     res = evaluate_docs(_eval_docs(_valid(spark, root)), m, stop_words(spark, root))
     return round_doubles(res.select(F.lit(model[0]).alias("model_name"), F.lit(int(model[1])).alias("version"),
                                     "n", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1"))
@@ -245,16 +251,20 @@ def train_polarity_model(spark: SparkSession, posts: DataFrame, words: list[str]
     return summary
 
 
-def _training_folder(spark: SparkSession):
-    base = job_folder(spark, "training")
-    return (ModelStore.at(spark, os.path.join(base, "store")), os.path.join(base, "runs"),
-            os.path.join(base, "quarantine"))
+def _training_folder(spark: SparkSession, store: str | None = None):
+    base = store or job_folder(spark, "training")
+    return ModelStore.at(spark, base), os.path.join(base, "runs"), os.path.join(base, "quarantine")
 
 
 def train_polarity_model_job(spark: SparkSession, root: str, model_name: str = "polarity-nb",
-                             test_ratio: float = 0.2) -> DataFrame:
-    store, runs, quarantine = _training_folder(spark)
-    out = train_polarity_model(spark, table(spark, root, "labelled_posts"), stop_words(spark, root), store,
+                             test_ratio: float = 0.2, store: str | None = None) -> DataFrame:
+    """Train the next version of a model.
+
+    It goes to the folder ``store``, from which scoring jobs load it, with the
+    run log and the rejected rows; without one, to a new folder.
+    """
+    models, runs, quarantine = _training_folder(spark, store)
+    out = train_polarity_model(spark, table(spark, root, "labelled_posts"), stop_words(spark, root), models,
                                runs, quarantine, model_name=model_name, test_ratio=test_ratio)
     return round_doubles(out)
 
