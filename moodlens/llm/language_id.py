@@ -129,7 +129,8 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
               .where(F.col("place") <= per_language).select("doc_id"))
     # At most per_language ids for each language: small whatever the corpus.
     sample = docs.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").where("text is not null and lang is not null")
-    found = sample.select("text", "lang").coalesce(1).mapInArrow(_train_task, "model binary").first()
+    # A shuffle, so that all tasks read the table and one receives only the sample.
+    found = sample.select("text", "lang").repartition(1).mapInArrow(_train_task, "model binary").first()
     if found is None:
         return LanguageModel([], np.zeros((0, 0)), np.zeros(0), 1.0)
     return pickle.loads(found["model"])

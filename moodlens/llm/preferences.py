@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,7 @@ def format_preferences(pairs: DataFrame, tokenizer_path: str | None = None) -> D
             parts = list(_segments(turns))
             ids = [e.ids for e in encode([text for text, _ in parts], add_special_tokens=False)] if parts else []
             mask = np.repeat([own for _, own in parts], [len(i) for i in ids]).astype(np.int32)
-            return "".join(text for text, _ in parts), np.array(sum(ids, []), np.int32), mask
+            return "".join(text for text, _ in parts), np.fromiter(chain.from_iterable(ids), np.int32), mask
 
         for batch in batches:
             rows = []
