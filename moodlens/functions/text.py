@@ -76,6 +76,11 @@ def model_tokens(text, profile: str, stop_words: list[str]) -> Column:
     return drop_stopwords(plain_tokens(clean_text(text, profile)), stop_words)
 
 
+def full_tokens(text, profile: str, stop_words: list[str]) -> Column:
+    """Clean with ``profile``, tokenize as social-media text, then drop stop words and punctuation."""
+    return drop_punctuation(drop_stopwords(social_tokens(clean_text(text, profile)), stop_words))
+
+
 def drop_stopwords(tokens, stop_words: list[str]) -> Column:
     """Remove tokens equal to a stop word; order and repeats of the rest are kept."""
     words = sorted(set(stop_words))

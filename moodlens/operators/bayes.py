@@ -10,6 +10,7 @@ de-duplication, so a scoring job shuffles the input once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 from moodlens.functions.text import model_tokens
 
+# Turns (text column, cleaning profile, stop words) into an array of tokens.
+Tokenize = Callable[[Column, str, list[str]], Column]
+
 
 @dataclass
 class NaiveBayesModel:
@@ -34,10 +38,11 @@ class NaiveBayesModel:
 
 # ---------------------------------------------------------------- training
 
-def token_occurrences(valid: DataFrame, stop_words: list[str], profile: str = "train") -> DataFrame:
+def token_occurrences(valid: DataFrame, stop_words: list[str], profile: str = "train",
+                      tokenize: Tokenize = model_tokens) -> DataFrame:
     """(class, token) for every model-token occurrence of the valid rows, copies included."""
     return valid.select(
-        "class", F.explode(model_tokens(F.col("text"), profile, stop_words)).alias("token"))
+        "class", F.explode(tokenize(F.col("text"), profile, stop_words)).alias("token"))
 
 
 def token_class_counts(valid: DataFrame, stop_words: list[str]) -> DataFrame:
@@ -46,9 +51,9 @@ def token_class_counts(valid: DataFrame, stop_words: list[str]) -> DataFrame:
             .groupBy("token", "class").agg(F.count(F.lit(1)).alias("n")))
 
 
-def token_totals(valid: DataFrame, stop_words: list[str]) -> DataFrame:
+def token_totals(valid: DataFrame, stop_words: list[str], tokenize: Tokenize = model_tokens) -> DataFrame:
     """token, f_pos, f_neg: one row per vocabulary token."""
-    return (token_occurrences(valid, stop_words)
+    return (token_occurrences(valid, stop_words, tokenize=tokenize)
             .groupBy("token")
             .agg(F.count_if(F.col("class") == 1).alias("f_pos"),
                  F.count_if(F.col("class") == 0).alias("f_neg")))
@@ -70,10 +75,14 @@ def class_prior(valid: DataFrame) -> DataFrame:
     """
     d = valid.agg(F.count_if(F.col("class") == 1).alias("d_pos"),
                   F.count_if(F.col("class") == 0).alias("d_neg"))
-    logprior = (F.when(F.col("d_pos") == 0, F.raise_error(F.lit("class 1 (positive) has no rows")))
-                .when(F.col("d_neg") == 0, F.raise_error(F.lit("class 0 (negative) has no rows")))
-                .otherwise(F.log(F.col("d_pos").cast("double")) - F.log(F.col("d_neg").cast("double"))))
-    return d.select("d_pos", "d_neg", logprior.cast("double").alias("logprior"))
+    return d.select("d_pos", "d_neg", log_prior(F.col("d_pos"), F.col("d_neg")).alias("logprior"))
+
+
+def log_prior(d_pos: Column, d_neg: Column) -> Column:
+    """ln(d_pos) - ln(d_neg) over document counts; a class without documents fails."""
+    return (F.when(d_pos == 0, F.raise_error(F.lit("class 1 (positive) has no rows")))
+            .when(d_neg == 0, F.raise_error(F.lit("class 0 (negative) has no rows")))
+            .otherwise(F.log(d_pos.cast("double")) - F.log(d_neg.cast("double")))).cast("double")
 
 
 def weight_expr(f_pos: Column, f_neg: Column, n_pos: Column, n_neg: Column, v: Column) -> Column:
@@ -92,9 +101,14 @@ def token_weights(totals: DataFrame) -> DataFrame:
                          weight_expr(F.col("f_pos"), F.col("f_neg"), s["n_pos"], s["n_neg"], s["v"]).alias("weight"))
 
 
-def fit(valid: DataFrame, stop_words: list[str]) -> DataFrame:
+def fit(valid: DataFrame, stop_words: list[str], tokenize: Tokenize = model_tokens) -> DataFrame:
     """token, f_pos, f_neg, weight, logprior over the given valid rows."""
-    weights = token_weights(token_totals(valid, stop_words))
+    return fit_totals(token_totals(valid, stop_words, tokenize), valid)
+
+
+def fit_totals(totals: DataFrame, valid: DataFrame) -> DataFrame:
+    """The fit over token counts (token, f_pos, f_neg) taken from the valid rows."""
+    weights = token_weights(totals)
     prior = class_prior(valid).select("logprior").scalar()
     return weights.select("token", "f_pos", "f_neg", "weight", prior.alias("logprior"))
 
@@ -115,7 +129,7 @@ def attach_weights(docs: DataFrame, id_cols: list[str], text_col: str, model: Na
 
 
 def score_texts(docs: DataFrame, id_cols: list[str], text_col: str, model: NaiveBayesModel,
-                stop_words: list[str], profile: str = "serve") -> DataFrame:
+                stop_words: list[str], profile: str = "serve", tokenize: Tokenize = model_tokens) -> DataFrame:
     """ids, score (log-odds): prior plus the weights of known token occurrences.
 
     ``docs`` must hold one row per id. Unknown tokens add 0, a text without
@@ -126,7 +140,7 @@ def score_texts(docs: DataFrame, id_cols: list[str], text_col: str, model: Naive
     """
     toks = docs.select(
         *id_cols, F.col(text_col).isNotNull().alias("_has_text"),
-        F.explode_outer(model_tokens(F.col(text_col), profile, stop_words)).alias("token"))
+        F.explode_outer(tokenize(F.col(text_col), profile, stop_words)).alias("token"))
     joined = toks.join(model.weights_for_join(), "token", "left")
     agg = joined.groupBy(*id_cols).agg(
         F.bool_and("_has_text").alias("_has_text"),

@@ -27,6 +27,16 @@ def _latest(rows: DataFrame) -> DataFrame:
         *KEY, "_best.scored_at", "_best.label", F.col("n_scores").cast("bigint").alias("n_scores"))
 
 
+def _labelled(outputs: DataFrame) -> DataFrame:
+    return outputs.select(*KEY, "scored_at", argmax_label(F.col("logits")).alias("label"),
+                          F.lit(1).cast("bigint").alias("n_scores"))
+
+
+def latest_labels(outputs: DataFrame) -> DataFrame:
+    """The latest label of every (post_id, model_name) among classifier outputs."""
+    return _latest(_labelled(outputs))
+
+
 class LatestLabelTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -44,8 +54,7 @@ class LatestLabelTable:
 
     def merge(self, outputs: DataFrame) -> int:
         """Merge classifier outputs (post_id, model_name, logits, scored_at); return the new snapshot."""
-        batch = outputs.select(*KEY, "scored_at", argmax_label(F.col("logits")).alias("label"),
-                               F.lit(1).cast("bigint").alias("n_scores"))
+        batch = _labelled(outputs)
         current = self.current_snapshot()
         rows = batch if current is None else self.read().unionByName(batch)
         nxt = 1 if current is None else current + 1

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +27,13 @@ def registry(spark: SparkSession, root: str, store: str | None = None) -> ModelS
     return ModelStore.at(spark, store) if store else ModelStore.from_tables(spark, root)
 
 
+def set_aside_rejected(checked: DataFrame, quarantine: str) -> DataFrame:
+    """Write the rows that have a reason to this run's part of the quarantine table; return the valid ones."""
+    (checked.where(F.col("reason").isNotNull())
+     .write.parquet(os.path.join(quarantine, f"run={uuid.uuid4().hex}")))
+    return checked.where(F.col("reason").isNull()).drop("reason")
+
+
 def round_doubles(df: DataFrame, digits: int = 6) -> DataFrame:
     """Round every double column of a report to ``digits`` places."""
     cols = [F.round(F.col(f.name), digits).alias(f.name) if isinstance(f.dataType, T.DoubleType)

@@ -76,10 +76,8 @@ def preprocess_posts(spark: SparkSession, root: str) -> DataFrame:
     words = stop_words(spark, root)
     p = posts(spark, root).dropDuplicates(["post_id"]).select("post_id", "text")
 
-    def toks(profile):
-        return tx.drop_punctuation(tx.drop_stopwords(tx.social_tokens(tx.clean_text(F.col("text"), profile)), words))
-
-    both = F.array(*[F.struct(F.lit(pr).alias("profile"), toks(pr).alias("toks")) for pr in ("train", "serve")])
+    both = F.array(*[F.struct(F.lit(pr).alias("profile"), tx.full_tokens(F.col("text"), pr, words).alias("toks"))
+                     for pr in ("train", "serve")])
     ex = (p.select("post_id", F.explode(both).alias("_p"))
           .select("post_id", "_p.profile", F.posexplode_outer("_p.toks").alias("pos", "token")))
     vocab = ex.where(F.col("token").isNotNull()).select("token").distinct()

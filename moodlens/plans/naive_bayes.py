@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions.labels import binary_label, polarity_label
@@ -12,7 +12,7 @@ from moodlens.functions.text import model_tokens
 from moodlens.operators import bayes, corpus, metrics, sampling
 from moodlens.plans import sqltext as _q
 from moodlens.plans.messages import RECORD_TEXT_CTES
-from moodlens.plans.common import DEFAULT_MODEL, registry, round_doubles, stop_words
+from moodlens.plans.common import DEFAULT_MODEL, registry, round_doubles, set_aside_rejected, stop_words
 from moodlens.session import job_folder, reliable_checkpoint
 from moodlens.sources.store import ModelStore
 from moodlens.sources.tables import table
@@ -70,27 +70,31 @@ def _distinct_posts(spark: SparkSession, root: str) -> DataFrame:
     return bayes.distinct_posts(table(spark, root, "labelled_posts"))
 
 
-def attach_weights(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL) -> DataFrame:
-    m = _model(spark, root, model)
+def attach_weights(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL,
+                   store: str | None = None) -> DataFrame:
+    m = _model(spark, root, model, store)
     return bayes.attach_weights(_distinct_posts(spark, root), ["post_id"], "text", m, stop_words(spark, root))
 
 
-def _scores(spark: SparkSession, root: str, model: tuple[str, int]) -> DataFrame:
-    m = _model(spark, root, model)
+def _scores(spark: SparkSession, root: str, model: tuple[str, int], store: str | None = None) -> DataFrame:
+    m = _model(spark, root, model, store)
     return bayes.score_texts(_distinct_posts(spark, root), ["post_id"], "text", m, stop_words(spark, root))
 
 
-def score_documents(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL) -> DataFrame:
-    return round_doubles(_scores(spark, root, model))
+def score_documents(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL,
+                    store: str | None = None) -> DataFrame:
+    return round_doubles(_scores(spark, root, model, store))
 
 
-def polarity_labels(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL) -> DataFrame:
-    s = _scores(spark, root, model)
+def polarity_labels(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL,
+                    store: str | None = None) -> DataFrame:
+    s = _scores(spark, root, model, store)
     return round_doubles(s.select("post_id", "score", polarity_label("score").alias("label")))
 
 
-def binary_labels(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL) -> DataFrame:
-    s = _scores(spark, root, model)
+def binary_labels(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL,
+                  store: str | None = None) -> DataFrame:
+    s = _scores(spark, root, model, store)
     return round_doubles(s.select("post_id", "score", binary_label("score").alias("label")))
 
 
@@ -107,15 +111,16 @@ def predict_polarity(spark: SparkSession, root: str, model: tuple[str, int] = DE
     return round_doubles(out)
 
 
-def _eval_docs(valid: DataFrame) -> DataFrame:
+def eval_docs(valid: DataFrame) -> DataFrame:
     """One row per distinct valid post with its class and number of copies."""
     return valid.groupBy("post_id").agg(
         F.first("text").alias("text"), F.first("class").alias("truth"), F.count(F.lit(1)).alias("copies"))
 
 
-def evaluate_docs(docs: DataFrame, m: bayes.NaiveBayesModel, words: list[str]) -> DataFrame:
+def evaluate_docs(docs: DataFrame, m: bayes.NaiveBayesModel, words: list[str],
+                  tokenize: bayes.Tokenize = model_tokens) -> DataFrame:
     """Binary metrics of ``m`` over (post_id, text, truth, copies) rows, copies weighted."""
-    s = bayes.score_texts(docs, ["post_id"], "text", m, words)
+    s = bayes.score_texts(docs, ["post_id"], "text", m, words, tokenize=tokenize)
     scored = docs.select("post_id", "truth", "copies").join(s, "post_id").withColumn(
         "pred", binary_label("score"))
     return metrics.binary_metrics(scored, "truth", "pred", weight="copies")
@@ -124,7 +129,7 @@ def evaluate_docs(docs: DataFrame, m: bayes.NaiveBayesModel, words: list[str]) -
 def evaluate_model(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL,
                    store: str | None = None) -> DataFrame:
     m = _model(spark, root, model, store)
-    res = evaluate_docs(_eval_docs(_valid(spark, root)), m, stop_words(spark, root))
+    res = evaluate_docs(eval_docs(_valid(spark, root)), m, stop_words(spark, root))
     return round_doubles(res.select(F.lit(model[0]).alias("model_name"), F.lit(int(model[1])).alias("version"),
                                     "n", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1"))
 
@@ -142,7 +147,7 @@ def compare_model_versions(spark: SparkSession, root: str) -> DataFrame:
     words = stop_words(spark, root)
     versions = store.versions_with_weights()
     priors = versions.where("has_weights").select("model_name", "version", "logprior")
-    docs = _eval_docs(_valid(spark, root)).where(F.col("text").isNotNull())
+    docs = eval_docs(_valid(spark, root)).where(F.col("text").isNotNull())
     toks = docs.select("post_id", "truth", "copies",
                        F.explode(model_tokens(F.col("text"), "serve", words)).alias("token"))
     weights = store.weights().select("model_name", "version", "token", "weight")
@@ -180,9 +185,9 @@ def score_corpus_with_registry(spark: SparkSession, root: str, model_name: str =
 
 
 def export_predictions(spark: SparkSession, root: str, model: tuple[str, int] = DEFAULT_MODEL,
-                       output: str | None = None) -> DataFrame:
+                       output: str | None = None, store: str | None = None) -> DataFrame:
     """Write id and binary target of every distinct post as CSV (header id,target); read it back."""
-    s = _scores(spark, root, model).select(F.col("post_id").alias("id"), binary_label("score").alias("target"))
+    s = _scores(spark, root, model, store).select(F.col("post_id").alias("id"), binary_label("score").alias("target"))
     path = output or os.path.join(job_folder(spark, "export"), "predictions_csv")
     s.write.mode("errorifexists").option("header", True).option("nullValue", "").csv(path)
     return spark.read.schema("id bigint, target int").option("header", True).option("nullValue", "").csv(path)
@@ -211,6 +216,19 @@ def top_polar_tokens(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 # ---------------------------------------------------------------- training runs
 
+def fit_model(valid: DataFrame, words: list[str], tokenize: bayes.Tokenize = model_tokens) -> bayes.NaiveBayesModel:
+    """Fit on valid rows; the weights are materialised, so storing and evaluating them does not fit again."""
+    return materialised(bayes.fit(valid, words, tokenize), valid)
+
+
+def materialised(fitted: DataFrame, valid: DataFrame) -> bayes.NaiveBayesModel:
+    fitted = reliable_checkpoint(fitted)
+    stats = fitted.agg(F.first("logprior").alias("p"), F.count(F.lit(1)).alias("v")).first()
+    # Without a single token, only the prior is left.
+    prior = stats["p"] if stats["p"] is not None else bayes.class_prior(valid).first()["logprior"]
+    return bayes.NaiveBayesModel(weights=fitted, logprior=float(prior), n_tokens=int(stats["v"]))
+
+
 def train_polarity_model(spark: SparkSession, posts: DataFrame, words: list[str], store: ModelStore,
                          run_log: str, quarantine: str, model_name: str = "polarity-nb",
                          limit: int = 100_000, test_ratio: float = 0.2, seed: int = 20,
@@ -220,38 +238,37 @@ def train_polarity_model(spark: SparkSession, posts: DataFrame, words: list[str]
 
     Returns the one-row run summary.
     """
-    checked = corpus.validate_corpus(posts)
-    checked.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine)
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    valid = set_aside_rejected(corpus.validate_corpus(posts), quarantine)
     sample = sampling.head_tail_sample(valid, "post_id", limit)
     sample = reliable_checkpoint(sample)
     sides = sampling.split_train_test(sample, "post_id", test_ratio, seed)
     rows = reliable_checkpoint(sample.join(sides, "post_id"))
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
-    fitted = reliable_checkpoint(bayes.fit(train, words))
-    stats = fitted.agg(F.first("logprior").alias("p"), F.count(F.lit(1)).alias("v")).first()
-    prior = float(stats["p"]) if stats["p"] is not None else float(bayes.class_prior(train).first()["logprior"])
-    model = bayes.NaiveBayesModel(weights=fitted.select("token", "weight"), logprior=prior,
-                                  n_tokens=int(stats["v"]))
-    res = evaluate_docs(_eval_docs(test), model, words).first()
+    model = fit_model(train, words)
+    prior = model.logprior
+    res = evaluate_docs(eval_docs(test), model, words).first()
     counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("side") == "train").alias("tr")).first()
     params = {"limit": limit, "test_ratio": test_ratio, "seed": seed, "rows": counts["n"]}
-    version = store.save(model_name, fitted, prior, params)
+    version = store.save(model_name, model.weights, prior, params)
     summary = spark.createDataFrame(
         [(model_name, version, counts["n"], counts["tr"], counts["n"] - counts["tr"], seed, float(test_ratio),
           prior, float(res["accuracy"]), float(res["precision"]), float(res["recall"]), float(res["f1"]))],
         "model_name string, version int, n_sample bigint, n_train bigint, n_test bigint, seed int, "
         "test_ratio double, logprior double, accuracy double, precision double, recall double, f1 double")
-    log_row = summary.select(F.lit(experiment).alias("experiment"),
-                             F.lit(run_name or f"{model_name}-v{version}").alias("run_name"),
-                             F.lit(tag).alias("tag"), "model_name", "version", "n_sample", "seed",
-                             "test_ratio", "logprior", "accuracy", "precision", "recall", "f1")
-    log_row.coalesce(1).write.mode("append").parquet(run_log)
+    append_run(summary, run_log, experiment, run_name or f"{model_name}-v{version}", tag)
     return summary
 
 
-def _training_folder(spark: SparkSession, store: str | None = None):
+def append_run(summary: DataFrame, run_log: str, experiment: str, run_name: str, tag: str) -> None:
+    """Append a one-row run summary to the run log."""
+    row = summary.select(F.lit(experiment).alias("experiment"), F.lit(run_name).alias("run_name"),
+                         F.lit(tag).alias("tag"), "model_name", "version", "n_sample", "seed",
+                         "test_ratio", "logprior", "accuracy", "precision", "recall", "f1")
+    row.coalesce(1).write.mode("append").parquet(run_log)
+
+
+def training_folder(spark: SparkSession, store: str | None = None):
     base = store or job_folder(spark, "training")
     return ModelStore.at(spark, base), os.path.join(base, "runs"), os.path.join(base, "quarantine")
 
@@ -263,7 +280,7 @@ def train_polarity_model_job(spark: SparkSession, root: str, model_name: str = "
     It goes to the folder ``store``, from which scoring jobs load it, with the
     run log and the rejected rows; without one, to a new folder.
     """
-    models, runs, quarantine = _training_folder(spark, store)
+    models, runs, quarantine = training_folder(spark, store)
     out = train_polarity_model(spark, table(spark, root, "labelled_posts"), stop_words(spark, root), models,
                                runs, quarantine, model_name=model_name, test_ratio=test_ratio)
     return round_doubles(out)
@@ -271,7 +288,7 @@ def train_polarity_model_job(spark: SparkSession, root: str, model_name: str = "
 
 def log_run(spark: SparkSession, root: str) -> DataFrame:
     """Train once into a fresh store, append the run to its log and return the log."""
-    store, runs, quarantine = _training_folder(spark)
+    store, runs, quarantine = training_folder(spark)
     train_polarity_model(spark, table(spark, root, "labelled_posts"), stop_words(spark, root), store, runs,
                          quarantine, experiment="polarity", run_name="baseline", tag="baseline")
     return round_doubles(spark.read.parquet(runs))
@@ -279,11 +296,10 @@ def log_run(spark: SparkSession, root: str) -> DataFrame:
 
 def save_model_version(spark: SparkSession, root: str, model_name: str = "polarity-nb") -> DataFrame:
     """Fit on the whole valid corpus, store it as the next version, and read that version back."""
-    store, _, _ = _training_folder(spark)
+    store, _, _ = training_folder(spark)
     words = stop_words(spark, root)
-    fitted = reliable_checkpoint(bayes.fit(_valid(spark, root), words))
-    prior = float(fitted.select("logprior").first()["logprior"])
-    version = store.save(model_name, fitted, prior, {"source": "labelled_posts"})
+    model = fit_model(_valid(spark, root), words)
+    version = store.save(model_name, model.weights, model.logprior, {"source": "labelled_posts"})
     return store.load_table(model_name, version)
 
 
@@ -317,8 +333,7 @@ def cross_validate_naive_bayes(spark: SparkSession, root: str, k: int = 5, seed:
                                             F.count_if(F.col("class") == 0).alias("dn"))
     totals = docs_by_fold.agg(F.struct(F.sum("dp").alias("dp"), F.sum("dn").alias("dn"))).scalar()
     priors = docs_by_fold.select(
-        "fold", (F.log((totals["dp"] - F.col("dp")).cast("double"))
-                 - F.log((totals["dn"] - F.col("dn")).cast("double"))).alias("logprior"))
+        "fold", bayes.log_prior(totals["dp"] - F.col("dp"), totals["dn"] - F.col("dn")).alias("logprior"))
     docs = rows.groupBy("post_id").agg(F.first("fold").alias("fold"), F.first("text").alias("text"),
                                        F.first("class").alias("truth"), F.count(F.lit(1)).alias("copies"))
     toks = docs.select("post_id", "fold", F.explode(model_tokens(F.col("text"), "serve", words)).alias("token"))
@@ -331,6 +346,49 @@ def cross_validate_naive_bayes(spark: SparkSession, root: str, k: int = 5, seed:
                                   "accuracy", "precision", "recall", "f1"))
 
 
+def version_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often each stored version's three-way label differs from its model's production version.
+
+    The token sums of all versions for one post are gathered into one row, and
+    its labels are compared there. Posts without a token any version knows get
+    the labels of the priors, so they enter as a count. flips counts posts
+    moving between positive and negative.
+    """
+    store = registry(spark, root)
+    words = stop_words(spark, root)
+    entry = F.struct("version", "logprior")
+    models = (store.versions_with_weights().where("has_weights").groupBy("model_name")
+              .agg(F.collect_list(entry).alias("versions"),
+                   F.max(F.when(F.col("stage") == "production", entry)).alias("production"))
+              .where(F.col("production").isNotNull()))
+    docs = _distinct_posts(spark, root).where(F.col("text").isNotNull())
+    toks = docs.select("post_id", F.explode(model_tokens(F.col("text"), "serve", words)).alias("token"))
+    seen = (toks.join(store.weights(), "token").groupBy("model_name", "post_id", "version")
+            .agg(F.sum("weight").alias("_sum")).groupBy("model_name", "post_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct("version", "_sum"))).alias("sums"))
+            .withColumn("posts", F.lit(1).cast("long")))
+    rest = (models.select("model_name").join(seen.groupBy("model_name").count(), "model_name", "left")
+            .select("model_name", F.lit(None).cast("bigint").alias("post_id"),
+                    F.create_map().cast("map<int,double>").alias("sums"),
+                    (docs.agg(F.count("*")).scalar() - F.coalesce("count", F.lit(0))).alias("posts")))
+
+    def label(version: Column) -> Column:
+        known = F.try_element_at("sums", version["version"])
+        return polarity_label(version["logprior"] + F.coalesce(known, F.lit(0.0)))
+
+    compared = (seen.unionByName(rest).join(models, "model_name")
+                .select("model_name", "posts", "sums", "production", F.explode("versions").alias("v"))
+                .select("model_name", "v.version", "posts", label(F.col("v")).alias("label"),
+                        label(F.col("production")).alias("prod_label")))
+    posts_where = lambda found: F.sum(F.when(found, F.col("posts")).otherwise(0))
+    out = compared.groupBy("model_name", "version").agg(
+        F.sum("posts").alias("n_posts"),
+        posts_where(F.col("label") != F.col("prod_label")).alias("n_differ"),
+        posts_where(F.col("label") * F.col("prod_label") == -1).alias("flips"))
+    out = out.withColumn("share_differ", F.try_divide("n_differ", "n_posts"))
+    return round_doubles(out.select("model_name", "version", "n_posts", "n_differ", "share_differ", "flips"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _COUNTS = f"""{_q.STOP_CTE}, {_q.VALID_CTE},
@@ -420,44 +478,6 @@ m AS (SELECT model_name, version, CAST(n AS BIGINT) AS n, {_q.metrics_select()}
 SELECT vers.model_name, vers.version, vers.stage, vers.has_weights, m.n, m.accuracy, m.precision, m.recall, m.f1
 FROM vers LEFT JOIN m ON vers.model_name = m.model_name AND vers.version = m.version"""
 
-
-def version_disagreement(spark: SparkSession, root: str) -> DataFrame:
-    """How often each stored version's three-way label differs from its model's production version.
-
-    Every distinct post is scored by all versions with weights in one pass
-    (one token join against all versions' weights); each version's labels
-    are then joined to the production labels of the same model name on the
-    post id. flips counts posts moving between positive and negative.
-    """
-    store = registry(spark, root)
-    words = stop_words(spark, root)
-    versions = store.versions_with_weights().where("has_weights")
-    vers = versions.select("model_name", "version", "logprior", "stage").collect()
-    docs = _distinct_posts(spark, root).where(F.col("text").isNotNull())
-    toks = docs.select("post_id", F.explode(model_tokens(F.col("text"), "serve", words)).alias("token"))
-    weights = store.weights().select("model_name", "version", "token", "weight")
-    sums = (toks.join(weights, "token")
-            .groupBy("model_name", "version", "post_id").agg(F.sum("weight").alias("_sum")))
-    tagged = [F.struct(F.lit(r["model_name"]).alias("model_name"), F.lit(int(r["version"])).alias("version"),
-                       F.lit(float(r["logprior"])).alias("logprior")) for r in vers]
-    pairs = docs.select("post_id", F.explode(F.array(*tagged)).alias("_v")).select("post_id", "_v.*")
-    labels = (pairs.join(sums, ["model_name", "version", "post_id"], "left")
-              .select("model_name", "version", "post_id",
-                      polarity_label(F.col("logprior") + F.coalesce("_sum", F.lit(0.0))).alias("label")))
-    prod = {r["model_name"]: int(r["version"]) for r in vers if r["stage"] == "production"}
-    is_prod = F.lit(False)
-    for name, version in prod.items():
-        is_prod = is_prod | ((F.col("model_name") == name) & (F.col("version") == version))
-    prod_labels = labels.where(is_prod)
-    prod_labels = prod_labels.select("model_name", "post_id", F.col("label").alias("prod_label"))
-    cmp = labels.join(prod_labels, ["model_name", "post_id"])
-    out = cmp.groupBy("model_name", "version").agg(
-        F.count(F.lit(1)).alias("n_posts"),
-        F.count_if(F.col("label") != F.col("prod_label")).alias("n_differ"),
-        F.count_if((F.col("label") * F.col("prod_label")) == -1).alias("flips"))
-    out = out.withColumn("share_differ", F.col("n_differ") / F.col("n_posts"))
-    return round_doubles(out.select("model_name", "version", "n_posts", "n_differ", "share_differ", "flips"))
-
 LOOKUP_COUNTS_SQL = f"""WITH {_COUNTS}, {RECORD_TEXT_CTES},
 counts AS (SELECT token, class, count(*) AS n FROM occ GROUP BY token, class),
 vocab AS (SELECT DISTINCT token FROM toks),
@@ -484,3 +504,21 @@ SELECT e.post_id, e.pos, e.token, mw.weight FROM e LEFT JOIN mw ON e.token = mw.
 UNION ALL
 SELECT post_id, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), CAST(NULL AS DOUBLE) FROM t
 WHERE toks IS NULL OR len(toks) = 0"""
+
+VERSION_DISAGREEMENT_SQL = f"""WITH {_q.STOP_CTE},
+docs AS (SELECT DISTINCT ON (post_id) post_id, text FROM labelled_posts WHERE text IS NOT NULL),
+toks AS (SELECT post_id, unnest({_q.model_tokens_sql('text', 'serve')}) AS token FROM docs, sw),
+sums AS (SELECT w.model_name, w.version, toks.post_id, sum(w.weight) AS s
+         FROM toks JOIN model_weights w ON toks.token = w.token GROUP BY ALL),
+vers AS (SELECT * FROM model_versions v WHERE EXISTS (
+         SELECT 1 FROM model_weights w WHERE w.model_name = v.model_name AND w.version = v.version)),
+labels AS (SELECT vers.model_name, vers.version, docs.post_id,
+             {_q.polarity_sql('vers.logprior + coalesce(sums.s, 0.0)')} AS label
+           FROM vers JOIN docs ON true LEFT JOIN sums ON sums.model_name = vers.model_name
+             AND sums.version = vers.version AND sums.post_id = docs.post_id),
+prod AS (SELECT model_name, max(version) AS version FROM vers WHERE stage = 'production' GROUP BY model_name)
+SELECT l.model_name, l.version, count(*) AS n_posts, CAST(count_if(l.label <> p.label) AS BIGINT) AS n_differ,
+  count_if(l.label <> p.label) / count(*) AS share_differ, CAST(count_if(l.label * p.label = -1) AS BIGINT) AS flips
+FROM labels l JOIN prod ON prod.model_name = l.model_name
+JOIN labels p ON p.model_name = prod.model_name AND p.version = prod.version AND p.post_id = l.post_id
+GROUP BY l.model_name, l.version"""

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -33,6 +34,8 @@ VERSIONS_SCHEMA = T.StructType(list(MODEL_VERSIONS.fields) + [
     T.StructField("output_schema", T.StringType()),
     T.StructField("attempt", T.StringType()),
 ])
+STAGES_SCHEMA = T.StructType([T.StructField("model_name", T.StringType()), T.StructField("version", T.IntegerType()),
+                              T.StructField("stage", T.StringType()), T.StructField("decided", T.LongType())])
 WEIGHTS_SCHEMA = T.StructType(list(MODEL_WEIGHTS.fields) + [T.StructField("attempt", T.StringType())])
 
 # Schemas recorded with every stored version: what scoring reads and returns.
@@ -49,8 +52,9 @@ class ModelStore:
     """Versions and weights of named models."""
 
     def __init__(self, spark: SparkSession, versions: DataFrame, weights: DataFrame,
-                 folder: str | None = None):
+                 folder: str | None = None, extends: "ModelStore | None" = None):
         self.spark = spark
+        self._extends = extends
         self._versions = versions
         self._weights = weights
         self.folder = folder
@@ -63,9 +67,12 @@ class ModelStore:
         return cls(spark, table(spark, root, "model_versions"), table(spark, root, "model_weights"))
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> "ModelStore":
-        """A writable store in ``folder`` (created on first save)."""
-        return cls(spark, None, None, folder=folder)
+    def at(cls, spark: SparkSession, folder: str, extends: "ModelStore | None" = None) -> "ModelStore":
+        """A writable store in ``folder`` (created on first save).
+
+        It also shows the versions of the store it extends, which stays as it is.
+        """
+        return cls(spark, None, None, folder=folder, extends=extends)
 
     def _read(self, sub: str, schema: T.StructType) -> DataFrame:
         path = os.path.join(self.folder, sub)
@@ -79,15 +86,22 @@ class ModelStore:
         return found.select(*schema.fieldNames())
 
     def versions(self) -> DataFrame:
-        if self.folder is not None:
-            return self._read("versions", VERSIONS_SCHEMA)
-        return self._versions
+        if self.folder is None:
+            return self._versions
+        found = self._read("versions", VERSIONS_SCHEMA)
+        if self._extends:
+            found = found.unionByName(self._extends.versions(), allowMissingColumns=True)
+        decided = (self._read("stages", STAGES_SCHEMA).groupBy("model_name", "version")
+                   .agg(F.max_by("stage", "decided").alias("now")))
+        return (found.join(decided, ["model_name", "version"], "left").withColumn("stage", F.coalesce("now", "stage"))
+                .select(*VERSIONS_SCHEMA.fieldNames()))
 
     def weights(self) -> DataFrame:
         if self.folder is not None:
             committed = self.versions().select("model_name", "version", "attempt")
-            return (self._read("weights", WEIGHTS_SCHEMA).join(committed, ["model_name", "version", "attempt"])
-                    .select(*MODEL_WEIGHTS.fieldNames()))
+            own = (self._read("weights", WEIGHTS_SCHEMA).join(committed, ["model_name", "version", "attempt"])
+                   .select(*MODEL_WEIGHTS.fieldNames()))
+            return own.unionByName(self._extends.weights()) if self._extends else own
         return self._weights
 
     # ------------------------------------------------------------ reading
@@ -143,6 +157,11 @@ class ModelStore:
 
     # ------------------------------------------------------------ writing
 
+    def set_stage(self, name: str, version: int, stage: str) -> None:
+        """Record a new stage of a version; the latest decision counts."""
+        (self.spark.createDataFrame([(name, version, stage, time.time_ns())], STAGES_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(os.path.join(self.folder, "stages")))
+
     def save(self, name: str, fitted: DataFrame, logprior: float, params: dict | None = None,
              stage: str = "staging") -> int:
         """Store ``fitted`` (token, weight) as the next version of ``name``; return it.

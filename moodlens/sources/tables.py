@@ -79,7 +79,13 @@ POST_VECTORS = T.StructType([
 
 WORDS = T.StructType([T.StructField("word", T.StringType())])
 
+EVAL_POSTS = T.StructType([T.StructField("post_id", T.LongType())])
+
+THAI_LABELS = T.StructType([T.StructField("post_id", T.LongType()), T.StructField("label", T.IntegerType())])
+
 SCHEMAS = {
+    "eval_posts": EVAL_POSTS,
+    "thai_labels": THAI_LABELS,
     "labelled_posts": LABELLED_POSTS,
     "topic_messages": TOPIC_MESSAGES,
     "thai_posts": THAI_POSTS,

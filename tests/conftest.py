@@ -7,7 +7,7 @@ import pytest
 from moodlens.session import build_session
 
 TABLES = ["labelled_posts", "topic_messages", "thai_posts", "thai_words", "stop_words", "model_versions",
-          "model_weights", "llm_replies", "classifier_logits", "post_vectors"]
+          "model_weights", "llm_replies", "classifier_logits", "post_vectors", "eval_posts", "thai_labels"]
 
 
 @pytest.fixture(scope="session")
