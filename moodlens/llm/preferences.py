@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -45,7 +46,7 @@ def common_turns(a: list, b: list) -> int:
 
 
 def _segments(turns: list[tuple[str, str]]) -> Iterator[tuple[str, bool]]:
-    """A conversation's text in segments, with whether the assistant wrote it (its end mark included)."""
+    """Three segments a turn (opening mark, text with its end mark, new line), with whether the assistant wrote them."""
     for role, text in turns:
         yield f"{START}{role}\n", False
         yield text + END, role == "assistant"
@@ -66,11 +67,14 @@ def format_preferences(pairs: DataFrame, tokenizer_path: str | None = None) -> D
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(path).encode_batch
+        encode = _tokenizer(path).encode_batch_fast  # without character offsets
+        # The marks around turns are few and the same everywhere.
+        mark = lru_cache(1000)(lambda text: encode([text], add_special_tokens=False)[0].ids)
 
         def rendered(turns: list) -> tuple[str, np.ndarray, np.ndarray]:
             parts = list(_segments(turns))
-            ids = [e.ids for e in encode([text for text, _ in parts], add_special_tokens=False)] if parts else []
+            written = iter(encode([text + END for _, text in turns], add_special_tokens=False) if turns else [])
+            ids = [next(written).ids if n % 3 == 1 else mark(text) for n, (text, _) in enumerate(parts)]
             mask = np.repeat([own for _, own in parts], [len(i) for i in ids]).astype(np.int32)
             return "".join(text for text, _ in parts), np.fromiter(chain.from_iterable(ids), np.int32), mask
 
