@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from moodlens.plans import naive_bayes, streams, training
+from moodlens.plans import classifiers, naive_bayes, streams, training
 from moodlens.sources.csv import CSV_WRITE, read_corpus
 from moodlens.sources.store import ModelStore
 from tests.helpers import assert_same_rows
@@ -69,3 +69,12 @@ def test_models_over_other_tokens(spark, root):
     assert ModelStore.at(spark, store).load("polarity-full-text", full["version"]).n_tokens == full["n_tokens"]
     thai = training.train_thai_polarity_model(spark, root, store=store).first()
     assert thai["n_train"] > 0 and ModelStore.at(spark, store).load("thai-polarity-nb", thai["version"]).n_tokens > 0
+
+
+def test_stored_head_predicts_as_when_trained(spark, root):
+    store = _folder("models")
+    fitted = classifiers.fit_classifier_head(spark, root, store=store).select("post_id", "pred")
+    classifiers.fit_classifier_head(spark, root, store=store)
+    for version in (1, 2):
+        stored = classifiers.predict_with_head(spark, root, store, ("embedding-head", version))
+        assert fitted.exceptAll(stored).isEmpty()
