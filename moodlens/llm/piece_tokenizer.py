@@ -102,13 +102,15 @@ class PieceTokenizer:
                 done = meet
 
     def _word(self, word: str) -> bytes:
-        """Ids of a word, its stem's ids remembered where a mark follows it."""
+        """Ids of a word, its stem's ids remembered where marks follow it."""
         known = self._words
         found = known.get(word)
         if found is None:
-            if len(word) > 1 and word[-2:] not in self._pairs:
-                # No piece joins the last two characters, as before a comma: there is a boundary between them.
-                found = self._word(word[:-1]) + self._word(word[-1])
+            stem = len(word)
+            while stem > 1 and word[stem - 2:stem] not in self._pairs:
+                stem -= 1  # no piece joins these two characters, as before a comma: there is a boundary between them
+            if stem < len(word):
+                found = b"".join([self._word(word[:stem]), *map(self._word, word[stem:])])
             else:
                 found = array("i", self.stream(word)).tobytes()
             if len(word) <= _CACHED_LENGTH:

@@ -32,6 +32,12 @@ def test_best_segmentation(pieces):
         assert sum(score.get(i, pieces._fallback) for i in ids) == pytest.approx(full_search_score(pieces, text))
 
 
+def test_long_runs_that_no_piece_joins(pieces):
+    for run in ("天地玄黄宇宙洪荒" * 6250, "3141592653" * 5000, "\t" * 50_000, "😀" * 50_000, " " * 50_000):
+        for text in (run, run + "ing", "so " + run + "."):
+            assert pieces.decode(pieces.encode(text)) == text
+
+
 def test_ids_are_committed_before_the_text_ends(pieces):
     read = 0
 
