@@ -9,6 +9,7 @@ A text of any length is therefore encoded in constant memory.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # stands for a space inside pieces
 _CACHED_WORDS = 400_000  # per worker; the cache starts anew beyond that
 _CACHED_LENGTH = 64
+_UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")  # a run of spaces with the word after it
 _tokenizers: dict[str, "PieceTokenizer"] = {}
 
 
@@ -39,8 +41,8 @@ class PieceTokenizer:
             if model.is_byte(i):
                 self._byte_ids[int(piece[3:5], 16)] = i
                 texts[i] = bytes([int(piece[3:5], 16)])
-            elif not (model.is_control(i) or model.is_unknown(i)) and SPACE not in piece[1:] and "\n" not in piece:
-                # A piece opens at most one word of one line, so words can be searched one by one.
+            elif not (model.is_control(i) or model.is_unknown(i)) and SPACE not in piece.lstrip(SPACE) and "\n" not in piece:
+                # No piece has a space after another character, so words with their spaces can be searched one by one.
                 self._pieces[piece] = ([i], model.get_score(i))
                 texts[i] = piece.replace(SPACE, " ").encode()
         # A tree of characters; a node's entry "" is the piece that ends there.
@@ -60,7 +62,9 @@ class PieceTokenizer:
         """Ids of the best-scoring segmentation, each yielded as soon as it is certain.
 
         Spaces are written as SPACE. Characters without a piece become their
-        UTF-8 bytes. Among equal scores the longest last piece wins.
+        UTF-8 bytes. Among equal scores the longest last piece wins, but in a run of
+        spaces the longest first one, so that the paths through a long run share
+        their boundaries.
         """
         # The best path to each position since the last certain boundary: score, previous position, ids.
         paths: dict[int, tuple[float, int, list[int]]] = {0: (0.0, 0, [])}
@@ -75,7 +79,8 @@ class PieceTokenizer:
                 if "" in node:
                     ids, score = node[""]
                     score += so_far
-                    if end not in paths or score > paths[end][0]:
+                    best = paths.get(end)
+                    if best is None or score > best[0] or (score == best[0] and char == SPACE):
                         paths[end] = score, start, ids
             if text[start] not in self._pieces:
                 raw = text[start].replace(SPACE, " ").encode("utf-8", "replace")
@@ -120,9 +125,9 @@ class PieceTokenizer:
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, with the customary space put before it.
 
-        No piece reaches over a space or a line end, so words are searched one by
-        one and remembered. A SPACE character of the text itself is kept apart
-        from a space by its bytes.
+        No piece reaches from a word into the space or line end after it, so words
+        are searched one by one, each with the spaces before it, and remembered. A
+        SPACE character of the text itself is kept apart from a space by its bytes.
         """
         if not text:
             return np.zeros(0, np.int32)
@@ -138,10 +143,7 @@ class PieceTokenizer:
                     out.append(word("\n"))
                 elif not n:
                     line = " " + line
-                # Every word but a line's first keeps its space.
-                first, *words = line.replace(" ", " " + SPACE).split(" ")
-                out.append(word(first) if first else b"")
-                out += [known[w] if w in known else word(w) for w in words]
+                out += [known[w] if w in known else word(w) for w in _UNIT.findall(line.replace(" ", SPACE))]
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:

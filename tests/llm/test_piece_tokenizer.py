@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from moodlens.llm.piece_tokenizer import SPACE, PieceTokenizer, decode_documents, encode_documents
 
@@ -32,6 +33,24 @@ def test_best_segmentation(pieces):
         assert sum(score.get(i, pieces._fallback) for i in ids) == pytest.approx(full_search_score(pieces, text))
 
 
+def test_runs_of_spaces_take_the_best_pieces_of_the_whole_vocabulary(pieces):
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    scores = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size())
+              if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+    rng = random.Random(2)
+    for _ in range(100):
+        text = "".join(" " * rng.choice([1, 2, 3, 4, 8, 15, 16, 17, 40]) + rng.choice(["return", "x", "the", "if,", ""])
+                       for _ in range(6))
+        marked = SPACE + text.replace(" ", SPACE)
+        best = [0.0]
+        for end in range(1, len(marked) + 1):
+            best.append(max(best[s] + scores[marked[s:end]] for s in range(end) if marked[s:end] in scores))
+        ids = pieces.encode(text)
+        assert sum(model.get_score(int(i)) for i in ids) == best[-1]
+        assert pieces.decode(ids) == text
+    assert len(pieces.encode("a" + " " * 16)) == 2
+
+
 def test_long_runs_that_no_piece_joins(pieces):
     for run in ("天地玄黄宇宙洪荒" * 6250, "3141592653" * 5000, "\t" * 50_000, "😀" * 50_000, " " * 50_000):
         for text in (run, run + "ing", "so " + run + "."):
