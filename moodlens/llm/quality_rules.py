@@ -26,15 +26,41 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 # Accepted ranges per script: characters per token, share of byte-fallback tokens, share of tokens made of
 # marks only, token entropy in bits.
-# Ordinary prose has 2 to 5 characters per token in alphabets and 0.6 to 2 in East and South Asian scripts.
+# The floors lie below ordinary prose of each script; scripts with few or no pieces of their own are spelled in bytes.
 BANDS = {
     "latin": {"chars_per_token": (1.6, 8.0), "byte_share": (0.0, 0.10), "mark_share": (0.0, 0.20),
               "entropy": (3.5, 15.0)},
-    "alphabetic": {"chars_per_token": (1.2, 8.0), "byte_share": (0.0, 0.25), "mark_share": (0.0, 0.25),
+    "vietnamese": {"chars_per_token": (0.9, 8.0), "byte_share": (0.0, 0.25), "mark_share": (0.0, 0.20),
                    "entropy": (3.5, 15.0)},
+    "cyrillic": {"chars_per_token": (1.2, 8.0), "byte_share": (0.0, 0.25), "mark_share": (0.0, 0.25),
+                 "entropy": (3.5, 15.0)},
+    "greek": {"chars_per_token": (0.65, 8.0), "byte_share": (0.0, 0.30), "mark_share": (0.0, 0.25),
+              "entropy": (3.5, 15.0)},
+    "armenian": {"chars_per_token": (0.55, 8.0), "byte_share": (0.0, 0.60), "mark_share": (0.0, 0.25),
+                 "entropy": (3.5, 15.0)},
+    "hebrew": {"chars_per_token": (0.6, 8.0), "byte_share": (0.0, 0.40), "mark_share": (0.0, 0.25),
+               "entropy": (3.5, 15.0)},
+    "arabic": {"chars_per_token": (0.6, 8.0), "byte_share": (0.0, 0.50), "mark_share": (0.0, 0.25),
+               "entropy": (3.5, 15.0)},
+    "syllabic": {"chars_per_token": (0.3, 4.0), "byte_share": (0.0, 1.0), "mark_share": (0.0, 0.60),
+                 "entropy": (3.0, 15.0)},
     "wide": {"chars_per_token": (0.4, 4.0), "byte_share": (0.0, 0.50), "mark_share": (0.0, 0.35),
              "entropy": (3.0, 15.0)},
 }
+# Code points of each script. South and Southeast Asian, Ethiopic, Georgian and similar scripts are "syllabic".
+_RANGES = [("wide", 0x800, 0xFFFF), ("syllabic", 0x700, 0x10FF), ("syllabic", 0x1200, 0x1DFF), ("greek", 0x1F00, 0x1FFF),
+           ("greek", 0x380, 0x3FF), ("cyrillic", 0x400, 0x52F), ("armenian", 0x530, 0x58F), ("hebrew", 0x590, 0x5FF),
+           ("arabic", 0x600, 0x6FF), ("latin", 0x1E00, 0x1E7F), ("latin", 0x2000, 0x2BFF), ("vietnamese", 0x1E80, 0x1EFF),
+           ("vietnamese", 0x102, 0x103), ("vietnamese", 0x110, 0x111), ("vietnamese", 0x1A0, 0x1A1),
+           ("vietnamese", 0x1AF, 0x1B0)]
+_NAMES = list(BANDS)
+# The script that a character's first two UTF-8 bytes tell.
+_SCRIPT_OF = np.zeros(1 << 16, np.uint8)
+for _name, _first, _last in _RANGES:
+    for _point in range(_first, _last + 1, 64 if _first >= 0x800 else 1):
+        _SCRIPT_OF[int.from_bytes(chr(_point).encode("utf-8", "surrogatepass")[:2])] = _NAMES.index(_name)
+# Vietnamese has about one letter in seven that few other languages use.
+_VIETNAMESE_ONE_IN = 16
 _CACHED_WORDS = 600_000  # per worker; the cache starts anew beyond that
 _vocabularies: dict[str, "Fertility"] = {}
 
@@ -112,10 +138,15 @@ def base_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     _, again = _duplicates(line_row[worded], hasher.slices(line_start[worded], line_end[worded]))
     dup_lines = np.bincount(line_row[worded][again], minlength=n)
 
-    # Lead bytes tell the script: from E0 on East and South Asian scripts, CE to DF Greek to Arabic.
-    wide = per_text(np.flatnonzero((data >= 0xE0) & (data < 0xF0)))
-    other = per_text(np.flatnonzero((data >= 0xCE) & (data < 0xE0)))
-    script = np.where(2 * wide > chars, "wide", np.where(2 * other > chars, "alphabetic", "latin"))
+    lead = np.flatnonzero((data[:-1] >= 0xC2) & (data[:-1] < 0xF0))
+    kind = _SCRIPT_OF[(data[lead].astype(np.int64) << 8) | data[lead + 1]]
+    where = np.searchsorted(offsets, lead, side="right") - 1
+    counts = np.bincount(where * len(_NAMES) + kind, minlength=n * len(_NAMES)).reshape(n, len(_NAMES))
+    counts[:, 0] = 0
+    vietnamese = _NAMES.index("vietnamese")
+    most = np.where(2 * counts.max(axis=1) > chars, counts.argmax(axis=1), 0)
+    most[(most == 0) & (_VIETNAMESE_ONE_IN * counts[:, vietnamese] > chars)] = vietnamese
+    script = np.array(_NAMES)[most]
     return {"n_words": np.bincount(row, minlength=n), "word_chars": chars, "n_symbols": symbols,
             "n_dup_lines": dup_lines, "n_repeat_words": repeat_words, "script": script}
 
