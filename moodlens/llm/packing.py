@@ -23,7 +23,7 @@ _CACHED_WORDS = 600_000  # per worker; the cache starts anew beyond that
 _CACHED_LENGTH = 100
 _FLUSH_TOKENS = 1 << 21
 _PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
-_encoders: dict[str, "WordEncoder"] = {}
+_encoders: dict[tuple[str, bool], "WordEncoder"] = {}
 
 
 class WordEncoder:
@@ -31,15 +31,21 @@ class WordEncoder:
 
     White space separates this tokenizer's words, so a text's ids are its
     words' ids in order. Ids are kept as little-endian unsigned 32-bit bytes.
+    Strings of added tokens, such as an end-of-text mark, are ordinary text with
+    ``encode_special_tokens`` and have their own ids without.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, encode_special_tokens: bool = True):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
         self._normalize = tokenizer.normalizer.normalize_str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._model = tokenizer.model
+        self._tokenizer = tokenizer
+        # The tokenizer may look for them after lower-casing.
+        added = [re.escape(t.content.encode()) for t in tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile(b"|".join(added), re.I) if added and not encode_special_tokens else None
         self._words: dict[bytes, bytes] = {}
         self._parts: dict[bytes, bytes] = {b"": b""}
 
@@ -62,6 +68,9 @@ class WordEncoder:
         return self._ids([p for p, _ in self._split(self._normalize(word.decode("utf-8", "replace")))])
 
     def encode(self, text: bytes) -> bytes:
+        if self._added and self._added.search(text):
+            found = self._tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False)
+            return np.array(found.ids, "<u4").tobytes()
         words = text.split()  # bytes split at ASCII white space only
         known = self._words
         new = set(words).difference(known)
@@ -79,10 +88,11 @@ class WordEncoder:
         return ids
 
 
-def _encoder(path: str) -> WordEncoder:
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+def _encoder(path: str, encode_special_tokens: bool) -> WordEncoder:
+    key = path, encode_special_tokens
+    if key not in _encoders:
+        _encoders[key] = WordEncoder(*key)
+    return _encoders[key]
 
 
 def piece_lengths(n: int, max_length: int = MAX_LENGTH) -> list[int]:
@@ -92,7 +102,7 @@ def piece_lengths(n: int, max_length: int = MAX_LENGTH) -> list[int]:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, max_length: int = MAX_LENGTH,
-                   end_id: int = END_ID) -> DataFrame:
+                   end_id: int = END_ID, encode_special_tokens: bool = True) -> DataFrame:
     """Tokenize every document, end it with ``end_id`` and cut it into power-of-two sequences.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. The
@@ -100,6 +110,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, max_lengt
     names. Returns one row per sequence: doc_id, start (tokens of the document
     before it), length (a power of two up to ``max_length``: its bucket), ids
     (binary, little-endian unsigned 32-bit), doc_tokens and sequence_id.
+    ``encode_special_tokens`` has the tokenizers library's meaning: without it, the
+    string of an added token in a text becomes that token's id.
     A null or empty text gives one sequence holding ``end_id`` alone. Repeated
     rows are packed each on its own; a null doc_id stays null.
     """
@@ -109,7 +121,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, max_lengt
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(path)
+        encoder = _encoder(path, encode_special_tokens)
         for batch in batches:
             rows, waiting = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

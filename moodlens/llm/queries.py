@@ -15,7 +15,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document cut into power-of-two training sequences, with a checksum of each one's ids."""
-    return packing.pack_documents(_table(spark, root, "documents")).select(
+    return packing.pack_documents(_table(spark, root, "documents"), encode_special_tokens=False).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
         F.lit(0).cast("long").alias("offset"))
 

@@ -35,6 +35,18 @@ def test_ids_equal_the_tokenizers_and_each_lies_in_one_piece(spark, data_dir):
             at += r["length"]
 
 
+def test_added_tokens_get_their_own_ids(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up texts that hold the strings of added tokens.
+    texts = ["The model stops at <|endoftext|> and goes on.", "a<|startoftext|>b<|ENDOFTEXT|>", "<|endoftext|>", "plain"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pack_documents(df, encode_special_tokens=False).orderBy("doc_id", "start").collect()
+    for doc_id, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(bytes(r["ids"]) for r in rows if r["doc_id"] == doc_id), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [2]
+        assert (49407 in ids) == ("<|endoftext|>" in text)
+
+
 def test_piece_lengths():
     assert piece_lengths(1) == [1]
     assert piece_lengths(4096) == [4096]
