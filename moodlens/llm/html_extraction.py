@@ -25,11 +25,15 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements whose content is never part of an article.
 _SKIPPED = frozenset("""script style noscript template head title nav footer aside form button select textarea iframe
     object svg canvas audio video dialog menu""".split())
-# Words in class, id or role that mark page furniture.
-_FURNITURE = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|adverts?|banner|breadcrumbs?|comments?|cookies?|consent|
-    disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|
-    replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|alert|contentinfo|search|
-    complementary|login|signup)(?:$|[\s_-])""", re.X | re.I)
+# Names in class, id or role that mark page furniture: such a word alone, or in a compound that names a part of a page.
+# A word after "with-", "no-" or a topic tells nothing about the element.
+_WORD = r"""(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav|
+    navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|
+    subscribe|toolbar|widget|alert|contentinfo|search|complementary|login|signup)"""
+_FURNITURE = re.compile(rf"""(?<!\S)(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|mobile|sticky)[_-]+)*
+    {_WORD}(?:[_-]+(?:{_WORD}|area|bar|block|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|
+    posts?|articles?|right|section|slot|stories|thread|top|wrap|wrapper|\d+))*(?!\S)""", re.X | re.I)
+_COMMENT = re.compile(r"(?<!\S)(?:div-)?(?:comments?|reply|replies)(?:[_-]+(?:body|item|content|\d+))*(?!\S)", re.I)
 _SPACE = re.compile(r"\s+")
 SMOOTHING = 1.0
 _ARTICLES = ("article", "main")
@@ -38,8 +42,12 @@ _ARTICLES = ("article", "main")
 class _Lines(HTMLParser):
     """Collects (text, tags, inside an article, heading) per block of a page."""
 
-    def __init__(self) -> None:
+    def __init__(self, enter_articles: bool = False) -> None:
+        """With ``enter_articles``, an article is read even inside an element named like furniture."""
         super().__init__(convert_charrefs=True)
+        self._enter_articles = enter_articles
+        self._named = False  # whether the skipped element is skipped for its name alone
+        self.passed_article = False
         self.lines: list[tuple[str, int, bool]] = []
         self._text: list[str] = []
         self._tags = 0
@@ -66,13 +74,19 @@ class _Lines(HTMLParser):
         if tag in ("p", "li") and self._open and self._open[-1] == tag:
             self._close(len(self._open) - 1)  # both may be left open before the next one
         self._open.append(tag)
+        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        if self._skip_from is not None and self._named and tag in _ARTICLES and not _COMMENT.search(marks):
+            self.passed_article = True
+            if self._enter_articles:
+                self._skip_from = None
         if self._skip_from is None:
-            marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            furniture = tag not in ("html", "body", *_ARTICLES) and bool(_FURNITURE.search(marks))
+            names = _COMMENT if tag in _ARTICLES else _FURNITURE
+            furniture = tag not in ("html", "body") and bool(names.search(marks))
             header = tag == "header" and not self._articles
             hidden = any(k == "hidden" for k, _ in attrs)
             if tag in _SKIPPED or furniture or header or hidden:
                 self._skip_from = len(self._open) - 1
+                self._named = not (tag in _SKIPPED or header or hidden or tag in _ARTICLES)
             elif tag in _ARTICLES:
                 self._articles += 1
 
@@ -136,11 +150,20 @@ def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty if the page has none."""
     if not html:
         return ""
-    parser = _Lines()
+    text, passed_article = _read(html, False)
+    if passed_article:
+        # Without an article elsewhere, the larger text is it; teasers in a list of related pages are shorter.
+        text = max(text, _read(html, True)[0], key=len)
+    return text
+
+
+def _read(html: str, enter_articles: bool) -> tuple[str, bool]:
+    parser = _Lines(enter_articles)
     parser.feed(html)
     parser.close()
     parser.end_line()
-    return "\n".join(_content_lines(parser.lines)) if parser.lines else ""
+    passed_article = parser.passed_article and not any(inside for *_, inside in parser.lines)
+    return "\n".join(_content_lines(parser.lines)) if parser.lines else "", passed_article
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -21,6 +21,17 @@ def test_page_without_an_article_element():
     assert "Short." in text and text.count("A long sentence") == 6 and "Link 3" not in text
 
 
+def test_names_that_only_contain_a_furniture_word():
+    for name in ("layout with-sidebar", "no-sidebar", "post category-search", "sidebar"):
+        assert main_text(f'<div class="{name}"><article><p>{PROSE}</p></article></div>') == PROSE.strip()
+        if name != "sidebar":
+            assert main_text(f'<div class="{name}"><p>{PROSE}</p></div>') == PROSE.strip()
+    page = f'<article><header class="entry-header"><h1>Headline</h1></header><p>{PROSE}</p></article>'
+    comments = '<article class="comment"><p>Nice!</p></article><article id="comment-5"><p>Bad!</p></article>'
+    teasers = '<div class="related-posts"><article><p>Next</p></article></div>'
+    assert main_text(page + comments + teasers) == "Headline\n" + PROSE.strip()
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<nav>only a menu</nav>") == ""
     assert main_text("no markup at all") == "no markup at all"
