@@ -24,7 +24,7 @@ from moodlens.llm.stored import stored
 BUCKETS = 10_000
 # Good documents that describe the target, at most.
 TARGET_SAMPLE = 20_000
-# Share of the documents to draw.
+# Share of the documents to draw if no labels tell it.
 KEEP_SHARE = 0.9
 _BINS = 4096
 
@@ -87,6 +87,16 @@ def _cut(scored: DataFrame, keep: int) -> tuple[float, int]:
     return last["draw"], last["tie"]
 
 
+def good_share(labelled: DataFrame) -> float:
+    """The share of good documents among labelled ones, which is the share worth drawing.
+
+    ``labelled`` needs ``doc_id`` and ``good`` (boolean); a null is no label.
+    Without any label it is KEEP_SHARE.
+    """
+    share = labelled.select("doc_id", "good").distinct().agg(F.avg(F.col("good").cast("double"))).first()[0]
+    return KEEP_SHARE if share is None else share
+
+
 def resample(docs: DataFrame, good: DataFrame, keep_share: float = KEEP_SHARE, seed: int = 0) -> DataFrame:
     """Draw a share of the documents in proportion to their resemblance to good ones.
 

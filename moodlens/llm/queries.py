@@ -50,8 +50,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """The draw of documents that resemble those labelled as good."""
-    good = _table(spark, root, "labels").where("quality = 1 and toxic = 0")
-    return importance_resampling.resample(_table(spark, root, "documents"), good)
+    labelled = _table(spark, root, "labels").selectExpr("doc_id", "quality = 1 and toxic = 0 as good")
+    return importance_resampling.resample(_table(spark, root, "documents"), labelled.where("good"),
+                                          importance_resampling.good_share(labelled))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
