@@ -22,6 +22,7 @@ removed. The repeated strings are found with a family of suffix arrays:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,9 @@ from moodlens.llm.rolling import SliceHasher, mix, sliding_min
 from moodlens.llm.stored import stored
 
 MIN_LENGTH = 100
-# An anchor met in more surroundings than this is split over several tasks by its place in the window.
+# The strings around an anchor met in more surroundings than this are spread over tasks one by one.
 HOT_SURROUNDINGS = 1000
-_SPLIT_WINDOWS = 8
+_FLUSH_ROWS = 20_000
 _FIELD = 10  # bits for each of a region's anchor offset and window count, packed below its start
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -165,34 +166,34 @@ class SuffixArrayFamily:
 
 
 def _cut_regions(min_length: int):
-    """Fetch the bytes of the regions in question; split those of hot anchors by anchor offset."""
+    """Fetch the bytes of the regions in question; split those of hot anchors into single strings by their hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
         for batch in batches:
-            out = {"anchor": [], "doc_id": [], "start": [], "bytes": []}
             for doc, text, regions in zip(*(batch.column(i) for i in range(3))):
-                text = text.as_py() or b""
+                doc, text = doc.as_py(), text.as_py() or b""
                 for region in regions.as_py() or ():
-                    place = region["place"]
-                    start, count = place >> 2 * _FIELD, place & (1 << _FIELD) - 1
-                    inside = place >> _FIELD & (1 << _FIELD) - 1
-                    at = 0
-                    while at < count:
-                        # Equal windows have equal anchor offsets, so they stay together.
-                        part, size = 0, count
-                        if region["hot"]:
-                            part = (inside - at) // _SPLIT_WINDOWS + 1
-                            size = min(count - at, (inside - at) % _SPLIT_WINDOWS + 1)
-                        out["anchor"].append(region["anchor"] ^ (part << 40))
-                        out["doc_id"].append(doc.as_py())
-                        out["start"].append(start + at)
-                        out["bytes"].append(text[start + at: start + at + size - 1 + min_length])
-                        at += size
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out["anchor"], pa.int64()), pa.array(out["doc_id"], pa.int64()),
-                 pa.array(out["start"], pa.int64()), pa.array(out["bytes"], pa.binary())], names=list(out))
+                    start, count = region["place"] >> 2 * _FIELD, region["place"] & (1 << _FIELD) - 1
+                    if not region["hot"]:
+                        rows.append((region["anchor"], doc, start, text[start: start + count - 1 + min_length]))
+                    for at in range(start, start + count) if region["hot"] else ():
+                        string = text[at: at + min_length]
+                        # Equal strings have equal hashes, so they stay together.
+                        key = int.from_bytes(blake2b(string, digest_size=8).digest(), signed=True)
+                        rows.append((key, doc, at, string))
+                    if len(rows) >= _FLUSH_ROWS:
+                        yield _as_batch(rows)
+                        rows = []
+        if rows:
+            yield _as_batch(rows)
     return run
 
 
+def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = {"anchor": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "bytes": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types.values())], names=list(types))
+
+
 def _match_suffixes(min_length: int):
     """Report every suffix that has an earlier match; rows arrive sorted by anchor, document and start.
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodlens.llm import suffix_dedup
@@ -52,6 +53,16 @@ def test_equals_direct_search(spark, monkeypatch, seed, length, hot):
     assert got == brute_force(docs, length)
 
 
+def test_strings_of_a_hot_anchor_are_spread_one_by_one():
+    texts = [f"{i:05d}" * 12 + "common passage " * 6 for i in range(200)]
+    regions = [[{"anchor": 7, "place": (40 << 20) | (30 << 10) | 20, "hot": True}]] * len(texts)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(200)), pa.array([t.encode() for t in texts]), pa.array(regions)],
+                                       names=["doc_id", "text", "open"])
+    rows = [r for b in suffix_dedup._cut_regions(100)(iter([batch])) for r in b.to_pylist()]
+    strings = {r["bytes"] for r in rows}
+    assert len(rows) == 4000 and len({r["anchor"] for r in rows}) == len(strings) > 1000
+
+
 def test_one_anchor_over_many_batches(spark):
     docs = [(i, f"{i:05d}" * 12 + "common passage " * 12 + f"{i:05d}") for i in range(300)]
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
