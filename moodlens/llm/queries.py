@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import (html_extraction, importance_resampling, jaccard_join, language_id, packing, piece_tokenizer,
-                          quality_rules, suffix_dedup, topk_search)
+from moodlens.llm import (html_extraction, importance_resampling, jaccard_join, language_id, lexical_search, packing,
+                          piece_tokenizer, quality_rules, sharding, suffix_dedup, topk_search)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,3 +64,15 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others."""
     return topk_search.search_top_k(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_by_item(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that score highest for every benchmark item."""
+    return lexical_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in eight shards of near-equal bytes, with a checksum of its text."""
+    return sharding.shard_documents(_table(spark, root, "documents")).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
