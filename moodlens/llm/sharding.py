@@ -48,11 +48,15 @@ def _count_between(probes: np.ndarray):
 
 
 def _candidates(low: int, high: int, wanted: int) -> list[int]:
-    """About ``wanted`` boundaries that part the keys from ``low`` to ``high``; between texts as long as there are several."""
+    """About ``wanted`` boundaries that part the keys from ``low`` to ``high``, and the two around them.
+
+    They lie between texts as long as there are several.
+    """
     step = 1 << _ID_BITS if low >> _ID_BITS != high >> _ID_BITS else 1
     first, last = low // step + 1, high // step
     count = min(wanted, last - first + 1)
-    return [(first + (last - first) * i // max(1, count - 1)) * step for i in range(count)]
+    inner = [(first + (last - first) * i // max(1, count - 1)) * step for i in range(count)]
+    return [low, *inner, min(high + 1, np.iinfo(np.int64).max)]
 
 
 def find_boundaries(keys: DataFrame, targets: list[float], tolerances: list[float]) -> list[tuple[int, int]]:

@@ -43,6 +43,12 @@ def test_bytes_are_near_equal_and_copies_stay_together(spark, shards):
     assert max(map(len, (home for text, home in homes.items() if text))) == 1
 
 
+def test_many_rounds_of_candidates(spark):
+    texts = [(i, f"{i} " * (1 + i * 31 % 997)) for i in range(20_000)]
+    sizes = bytes_by_shard(shards_of(spark, texts, 40, tolerance=0.002))
+    assert max(sizes.values()) <= 1.02 * min(sizes.values())
+
+
 def test_a_group_larger_than_a_shard_is_split(spark):
     texts = [(i, "the same text" if i % 2 else f"another text {i}") for i in range(4000)]
     sizes = bytes_by_shard(shards_of(spark, texts))
