@@ -1,7 +1,7 @@
 """Exact ranked search over bit-sliced Bloom signatures.
 
-Every document has a Bloom signature of its terms and of the powers of two their
-counts reach. Documents with signatures of one width form blocks, stored by bit:
+Every document has a Bloom signature of its terms and of the levels their counts
+reach. Documents with signatures of one width form blocks, stored by bit:
 a slice tells which documents of the block set that bit. For an item, the slices
 of its terms overestimate which documents hold a term and how often, so weighted
 sums of them bound every document's score from above. The documents with the
@@ -25,14 +25,15 @@ from moodlens.llm.rolling import mix
 from moodlens.llm.stored import stored
 
 BLOCK_DOCUMENTS = 1024
-ITEMS_AT_ONCE = 1024
+ITEMS_AT_ONCE = 256
+_TERMS_AT_ONCE = 2048
 _BLOCK_BITS = 1 << 23
 _PART_BYTES = 8 << 20
 # Wider signatures only fill up, which loosens the bounds of very long documents.
 _MAX_WIDTH = 1 << 20
-_BITS_PER_TERM, _BITS_SET = 12, 3
-# Counts of at least 1, 2, 4 and 8 are told apart.
-_LEVELS = 4
+_BITS_PER_ENTRY, _BITS_SET = 12, 3
+# Counts are told apart one by one up to 8, then in four steps for each doubling.
+_LEVELS = np.unique(np.rint(2 ** (np.arange(41) / 4)).astype(np.int64))
 # A task reports its document frequencies after this many different terms.
 _TERMS_HELD = 200_000
 # Letters and digits of ASCII, capitals made small, and all bytes beyond ASCII; others part terms.
@@ -55,7 +56,7 @@ class _Codes(dict):
 
 
 def _slots(codes: np.ndarray, width: int, level: int) -> np.ndarray:
-    """The bits that say a term occurs at least 2**level times; one row per term."""
+    """The bits that say a term's count reaches a level; one row per term."""
     spread = mix(codes + np.uint64(level))
     return np.stack([(spread >> np.uint64(21 * i)) & np.uint64(width - 1) for i in range(_BITS_SET)], -1).astype(np.int64)
 
@@ -73,8 +74,8 @@ class _Block:
         bits = np.zeros((self.width, len(self.ids)), bool)
         member = np.repeat(np.arange(len(self.ids)), [len(c) for c in self.codes])
         codes, counts = np.concatenate(self.codes), np.concatenate(self.counts)
-        for level in range(_LEVELS):
-            reached = counts >= 1 << level
+        for level, least in enumerate(_LEVELS):
+            reached = counts >= least
             bits[_slots(codes[reached], self.width, level), member[reached][:, None]] = True
         return {"width": self.width, "doc_ids": np.array(self.ids, "<i8").tobytes(),
                 "lengths": np.array(self.lengths, "<i8").tobytes(), "slices": np.packbits(bits, axis=1).tobytes(),
@@ -102,12 +103,14 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             counts = Counter(words)
             holders.update(counts.keys())
-            width = min(_MAX_WIDTH, 1 << (_BITS_PER_TERM * len(counts)).bit_length())
+            times = np.fromiter(counts.values(), np.int64, len(counts))
+            entries = int(np.searchsorted(_LEVELS, times, side="right").sum())
+            width = min(_MAX_WIDTH, 1 << (_BITS_PER_ENTRY * entries).bit_length())
             block = blocks.setdefault(width, _Block(width))
             block.ids.append(doc_id)
             block.lengths.append(len(words))
             block.codes.append(np.fromiter(map(codes.__getitem__, counts), np.uint64, len(counts)))
-            block.counts.append(np.fromiter(counts.values(), np.int64, len(counts)))
+            block.counts.append(times)
             if block.full():
                 yield pa.RecordBatch.from_pylist([blocks.pop(width).row()], _INDEX)
             if len(holders) > _TERMS_HELD:
@@ -131,6 +134,27 @@ def _gain(count: np.ndarray | int, length: np.ndarray | int, n_docs: int, n_term
     return (1_000_000_000 * count) // (1000 * count + 12 * size)
 
 
+class Items:
+    """Items as weights of the different terms they ask for."""
+
+    def __init__(self, codes: list[list[int]], weights: list[list[int]]):
+        self.n = len(codes)
+        item = np.repeat(np.arange(self.n), [len(c) for c in codes])
+        self.codes, term = np.unique(np.array([c for row in codes for c in row], np.int64), return_inverse=True)
+        order = np.argsort(term, kind="stable")
+        self.item, self.term = item[order], term[order]
+        self.weights = np.array([w for row in weights for w in row], np.float64)[order]
+
+    def term_groups(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Codes of some terms, and each item's weights for them."""
+        for at in range(0, len(self.codes), _TERMS_AT_ONCE):
+            codes = self.codes[at: at + _TERMS_AT_ONCE]
+            member = slice(*np.searchsorted(self.term, (at, at + len(codes))))
+            weights = np.zeros((self.n, len(codes)))
+            weights[self.item[member], self.term[member] - at] = self.weights[member]
+            yield codes.view(np.uint64), weights
+
+
 class SlicedBlock:
     """A block of the index, ready for items."""
 
@@ -138,17 +162,36 @@ class SlicedBlock:
         self.width, self.ids = row["width"], np.frombuffer(row["doc_ids"], "<i8")
         self.slices = np.frombuffer(row["slices"], np.uint8).reshape(self.width, -1)
         lengths = np.frombuffer(row["lengths"], "<i8")
-        most = [np.minimum((2 << level) - 1, lengths) for level in range(_LEVELS - 1)] + [lengths]
-        gains = np.array([_gain(count, lengths, n_docs, n_terms) for count in most])
+        # The count may be anything below the next level; on the last, the whole document.
+        most = np.minimum(np.append(_LEVELS[1:] - 1, lengths.max())[:, None], lengths)
+        gains = _gain(most, lengths, n_docs, n_terms)
         # What reaching a level adds to the gain of the level below.
         self.steps = np.diff(gains, axis=0, prepend=0).astype(np.float64)
 
-    def bounds(self, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """No document of the block scores more than its bound; all values are whole and exact in doubles."""
-        slots = np.stack([_slots(codes, self.width, level) for level in range(_LEVELS)])
-        held = np.bitwise_and.accumulate(np.bitwise_and.reduce(self.slices[slots], axis=2), axis=0)
-        bits = np.unpackbits(held, axis=2, count=len(self.ids))
-        return (np.einsum("t,ltd->ld", weights.astype(np.float64), bits) * self.steps).sum(axis=0)
+    def gains(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which terms the block may hold, and the most that each can add to each document, before its weight."""
+        rows, held = np.arange(len(codes)), None
+        for level, step in enumerate(self.steps):
+            reached = np.bitwise_and.reduce(self.slices[_slots(codes[rows], self.width, level)], axis=1)
+            held = reached if held is None else reached & held
+            some = held.any(axis=1)
+            rows, held = rows[some], held[some]
+            bits = np.unpackbits(held, axis=1, count=len(self.ids))
+            if level == 0:
+                present, gains = rows, bits * step
+            elif len(rows):
+                gains[np.searchsorted(present, rows)] += bits * step
+            else:
+                break
+        return present, gains
+
+    def bounds(self, items: Items) -> np.ndarray:
+        """By item and document: no document scores more than its bound. All values are whole and exact in doubles."""
+        total = np.zeros((items.n, len(self.ids)))
+        for codes, weights in items.term_groups():
+            present, gains = self.gains(codes)
+            total += weights[:, present] @ gains
+        return total
 
 
 def _possible(k: int, n_docs: int, n_terms: int):
@@ -156,28 +199,24 @@ def _possible(k: int, n_docs: int, n_terms: int):
 
     Without such a least entry, the k documents with the highest bounds.
     """
-    def run(index: pa.Table, items: pa.Table) -> pa.Table:
+    def run(index: pa.Table, asked: pa.Table) -> pa.Table:
         found = {"item_id": [], "doc_id": [], "bound": []}
-        asked = [(row, np.array(row["codes"], np.int64).view(np.uint64), np.array(row["weights"], np.int64))
-                 for row in items.to_pylist()]
-        best = {}
-        for at in range(index.num_rows if asked else 0):
+        rows = asked.to_pylist()
+        items = Items([row["codes"] for row in rows], [row["weights"] for row in rows])
+        best = [(np.zeros(0, np.int64), np.zeros(0)) for _ in rows]
+        for at in range(index.num_rows if rows else 0):
             block = SlicedBlock(index.slice(at, 1).to_pylist()[0], n_docs, n_terms)
-            for i, (item, codes, weights) in enumerate(asked):
-                bounds = block.bounds(codes, weights)
-                if item["least"] is None:
-                    ids, old = best.get(i, (block.ids[:0], bounds[:0]))
-                    ids, bounds = np.append(ids, block.ids[bounds > 0]), np.append(old, bounds[bounds > 0])
+            for i, bounds in enumerate(block.bounds(items)):
+                least = rows[i]["least"] or {"score": 0, "doc_id": 0}
+                score, last = least["score"], least["doc_id"]
+                keep = np.flatnonzero((bounds > score) | ((bounds == score) & (block.ids <= last) & (score > 0)))
+                ids, bounds = np.append(best[i][0], block.ids[keep]), np.append(best[i][1], bounds[keep])
+                if rows[i]["least"] is None and len(ids) > k:
                     top = np.lexsort((ids, -bounds))[:k]
-                    best[i] = ids[top], bounds[top]
-                    continue
-                score, last = item["least"]["score"], item["least"]["doc_id"]
-                rows = np.flatnonzero((bounds > score) | ((bounds == score) & (block.ids <= last) & (score > 0)))
-                found["item_id"] += [item["item_id"]] * len(rows)
-                found["doc_id"] += block.ids[rows].tolist()
-                found["bound"] += bounds[rows].astype(np.int64).tolist()
-        for i, (ids, bounds) in best.items():
-            found["item_id"] += [asked[i][0]["item_id"]] * len(ids)
+                    ids, bounds = ids[top], bounds[top]
+                best[i] = ids, bounds
+        for row, (ids, bounds) in zip(rows, best):
+            found["item_id"] += [row["item_id"]] * len(ids)
             found["doc_id"] += ids.tolist()
             found["bound"] += bounds.astype(np.int64).tolist()
         return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
@@ -188,10 +227,11 @@ def _score(n_docs: int, n_terms: int):
     """Exact scores of (item, document) pairs that come with the item's terms and the document's text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = []
+            scores, last = [], None
             for text, terms, weights in zip(*(batch.column(i) for i in (2, 3, 4))):
-                words = terms_of(text.as_py())
-                counts = Counter(words)
+                if text != last:  # a document's items mostly follow each other
+                    words, last = terms_of(text.as_py()), text
+                    counts = Counter(words)
                 scores.append(sum(weight * _gain(counts[term], len(words), n_docs, n_terms)
                                   for term, weight in zip(terms.as_py(), weights.as_py()) if term in counts))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores, pa.int64())],

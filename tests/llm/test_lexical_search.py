@@ -73,11 +73,12 @@ def test_bounds_hold_and_exclude_most_documents():
     n, total = sum(r["n_docs"] for r in rows), sum(r["n_terms"] for r in rows)
     assert (n, total) == (900, sum(len(terms(t)) for _, t in docs))
     item = terms_of(b"w3 w40 w77 w120 w250")
-    codes = np.array([lexical_search.xxhash.xxh3_64_intdigest(t) for t in item], np.uint64)
+    codes = np.array([lexical_search.xxhash.xxh3_64_intdigest(t) for t in item], np.uint64).view(np.int64)
+    items = lexical_search.Items([codes.tolist()], [[1000] * 5])
     bound = {}
     for row in rows:
         block = SlicedBlock(row, n, total)
-        bound |= dict(zip(block.ids.tolist(), block.bounds(codes, np.full(5, 1000))))
+        bound |= dict(zip(block.ids.tolist(), block.bounds(items)[0]))
     exact = {}
     for i, text in docs:
         counts, length = Counter(terms(text)), len(terms(text))
