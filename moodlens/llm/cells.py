@@ -6,22 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _part(key: str, parts: int) -> Column:
+def part_of(key: str, parts: int) -> Column:
+    """The part, from 0 to ``parts`` - 1, that a key belongs to."""
     return F.pmod(F.xxhash64(key), F.lit(parts))
 
 
-def _every(parts: int) -> Column:
+def every_part(parts: int) -> Column:
+    """One row for each part."""
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
 
 
+def together(rows: DataFrame, asked: DataFrame, cells: int):
+    """Co-group two tables on their columns row_part and ask_part, of which ``cells`` pairs exist."""
+    asked = asked.toDF(*asked.columns)  # columns that both sides share by origin would be lost
+    left, right = (side.repartition(cells, "row_part", "ask_part").groupBy("row_part", "ask_part")
+                   for side in (rows, asked))
+    return left.cogroup(right)
+
+
 def meet(rows: DataFrame, row_key: str, row_parts: int, asked: DataFrame, ask_key: str, ask_parts: int):
     """Co-grouped parts: each of the ``row_parts`` of the rows meets each of the ``ask_parts`` of the queries once.
 
     A group holds one part of each side, so its size does not grow with the tables.
     """
-    asked = asked.toDF(*asked.columns)  # columns that both sides share by origin would be lost
-    left = rows.select("*", _part(row_key, row_parts).alias("row_part"), _every(ask_parts).alias("ask_part"))
-    right = asked.select("*", _every(row_parts).alias("row_part"), _part(ask_key, ask_parts).alias("ask_part"))
-    groups = [side.repartition(row_parts * ask_parts, "row_part", "ask_part").groupBy("row_part", "ask_part")
-              for side in (left, right)]
-    return groups[0].cogroup(groups[1])
+    return together(rows.select("*", part_of(row_key, row_parts).alias("row_part"), every_part(ask_parts).alias("ask_part")),
+                    asked.select("*", every_part(row_parts).alias("row_part"), part_of(ask_key, ask_parts).alias("ask_part")),
+                    row_parts * ask_parts)

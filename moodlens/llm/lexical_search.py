@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlens.llm.cells import meet
+from moodlens.llm.cells import every_part, meet, part_of, together
 from moodlens.llm.rolling import mix
 from moodlens.llm.stored import stored
 
@@ -224,18 +224,20 @@ def _possible(k: int, n_docs: int, n_terms: int):
 
 
 def _score(n_docs: int, n_terms: int):
-    """Exact scores of (item, document) pairs that come with the item's terms and the document's text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores, last = [], None
-            for text, terms, weights in zip(*(batch.column(i) for i in (2, 3, 4))):
-                if text != last:  # a document's items mostly follow each other
-                    words, last = terms_of(text.as_py()), text
-                    counts = Counter(words)
-                scores.append(sum(weight * _gain(counts[term], len(words), n_docs, n_terms)
-                                  for term, weight in zip(terms.as_py(), weights.as_py()) if term in counts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores, pa.int64())],
-                                             names=["item_id", "doc_id", "score"])
+    """Exact scores of documents, each of which names the items it may match."""
+    def run(docs: pa.Table, asked: pa.Table) -> pa.Table:
+        found = {"item_id": [], "doc_id": [], "score": []}
+        if docs.num_rows and asked.num_rows:  # without rows there are no columns
+            weights = {row["item_id"]: list(zip(row["terms"], row["weights"])) for row in asked.to_pylist()}
+            for doc_id, items, text in zip(docs["doc_id"].to_pylist(), docs["item_ids"].to_pylist(), docs["text"]):
+                words = terms_of(text.as_py())
+                counts = Counter(words)
+                for item in items:
+                    found["item_id"].append(item)
+                    found["doc_id"].append(doc_id)
+                    found["score"].append(sum(weight * _gain(counts[term], len(words), n_docs, n_terms)
+                                              for term, weight in weights[item] if term in counts))
+        return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
     return run
 
 
@@ -297,11 +299,14 @@ def search(docs: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
     def scored(found: DataFrame) -> DataFrame:
-        # Stored pairs have a known size, by which Spark decides whether texts need a shuffle.
-        pairs = stored(found.select("item_id", "doc_id").distinct(), "candidates")
-        return ranked(texts.join(pairs, "doc_id").join(weighted, "item_id")
-                      .select("item_id", "doc_id", "text", "terms", "weights")
-                      .mapInArrow(_score(n_docs, n_terms), "item_id long, doc_id long, score long")
+        # A text travels once for all items of a part, however many it may match.
+        wanted = found.groupBy("doc_id", part_of("item_id", packs).alias("ask_part")).agg(
+            F.collect_set("item_id").alias("item_ids"))
+        matched = texts.join(stored(wanted, "candidates"), "doc_id").withColumn("row_part", part_of("doc_id", parts))
+        asked = weighted.select("item_id", "terms", "weights", every_part(parts).alias("row_part"),
+                                part_of("item_id", packs).alias("ask_part"))
+        return ranked(together(matched, asked, parts * packs)
+                      .applyInArrow(_score(n_docs, n_terms), "item_id long, doc_id long, score long")
                       .where("score > 0"), "score")
 
     nothing = F.struct(F.lit(0).cast("long").alias("score"), F.lit(0).cast("long").alias("doc_id"))
