@@ -8,6 +8,8 @@ and streaming micro-batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,24 +20,46 @@ TEXT_FIELDS = {"post-requests": "snippet", "relay-requests": "text"}
 DEFAULT_TEXT_FIELD = "snippet"
 
 # Variant types that count as record text: strings and numbers.
-_TEXT_TYPES = r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
+_NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
+
+# Runs of ASCII and valid multi-byte UTF-8 sequences, as characters of ISO-8859-1; else one byte.
+_UTF8_PIECES = (r"(?s)[\x00-\x7F]+|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+                r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}"
+                r"|\xF4[\x80-\x8F][\x80-\xBF]{2}|.")
+_REPLACEMENT = "\ufffd".encode().decode("latin-1")
 
 
 def decode_utf8(c: Column) -> Column:
-    """Bytes to text; each invalid UTF-8 sequence becomes U+FFFD, null stays null."""
-    return F.make_valid_utf8(c.cast("string"))
+    """Bytes to text; each byte outside a valid UTF-8 sequence becomes U+FFFD, null stays null."""
+    pieces = F.regexp_extract_all(F.decode(c, "ISO-8859-1"), F.lit(_UTF8_PIECES), F.lit(0))
+    mended = F.transform(pieces, lambda p: F.when((F.length(p) == 1) & (p >= "\x80"), _REPLACEMENT).otherwise(p))
+    return (F.when(F.is_valid_utf8(c.cast("string")), c.cast("string"))
+            .otherwise(F.encode(F.array_join(mended, ""), "ISO-8859-1").cast("string")))
 
 
 def parse_complete_json(text: Column) -> Column:
     """The one JSON value a text consists of, as a variant; null for anything less or more.
 
-    The parser itself ignores what follows a value. Wrapped as the first field
-    of an object, a text with anything after its value breaks the object or
-    adds fields to it.
+    The parser itself ignores what follows a value. So the text becomes the
+    first of two elements of an array, and the second, a random mark that no
+    text can foresee, must come right after it.
     """
-    whole = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end of text":0}')))
-    fields = F.map_keys(F.try_variant_get(whole, "$", "map<string,variant>"))
-    return F.when(F.size(fields) == 2, F.try_variant_get(whole, "$.value", "variant"))
+    mark = uuid.uuid4().hex
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]'))), "$", "array<variant>")
+    return F.when((F.size(pair) == 2) & (F.try_variant_get(pair[1], "$", "string") == mark), pair[0])
+
+
+def numbers_as_strings(text: Column) -> Column:
+    """A complete JSON text with every number put in quotes, so that its characters survive parsing."""
+    # Control characters cannot stand in JSON strings; here they stand for escaped backslashes and quotes.
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    parts = F.transform(F.split(plain, '"'), lambda part, i: F.when(  # every other part lies outside strings
+        i % 2 == 0, F.regexp_replace(part, "-?[0-9][-+.0-9eE]*", '"$0"')).otherwise(part))
+    return F.replace(F.replace(F.array_join(parts, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+
+
+def _is_number(v: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(v).rlike(_NUMBER_TYPES), F.lit(False))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -63,7 +87,11 @@ def _text_field_of(topic: Column, elem: Column, fields: dict[str, str], default:
 
 def with_parsed(decoded: DataFrame, fields: dict[str, str] | None = None,
                 default: str = DEFAULT_TEXT_FIELD) -> DataFrame:
-    """Add ``_elems`` (the records as variants, null unless valid) and ``reason``.
+    """Add ``_elems`` (null unless valid) and ``reason``.
+
+    An element holds a record as variant ``value`` and, if a record of the
+    message has a number as text or query, again as ``exact`` with its numbers
+    as strings.
 
     reason, in order: null value; malformed (not one complete JSON text);
     not_array; empty; malformed (an element neither object nor null);
@@ -81,8 +109,12 @@ def with_parsed(decoded: DataFrame, fields: dict[str, str] | None = None,
 
     def missing_text(e):
         f = _text_field_of(topic, e, fields, default, "variant")
-        return F.is_variant_null(e) | f.isNull() | ~F.coalesce(
-            F.schema_of_variant(f).rlike(_TEXT_TYPES), F.lit(False))
+        return F.is_variant_null(e) | f.isNull() | ~(F.coalesce(F.schema_of_variant(f) == "STRING", F.lit(False))
+                                                      | _is_number(f))
+
+    def has_number(e):
+        return (_is_number(_text_field_of(topic, e, fields, default, "variant"))
+                | _is_number(F.try_variant_get(e, "$.query", "variant")))
 
     df = (decoded.withColumn("_v", parse_complete_json(value))
           .withColumn("_e", elems).withColumn("_ok_json", v.isNotNull()).drop("_v"))
@@ -93,8 +125,11 @@ def with_parsed(decoded: DataFrame, fields: dict[str, str] | None = None,
               .when(F.size(e) == 0, F.lit("empty"))
               .when(F.exists(e, bad_element), F.lit("malformed"))
               .when(F.exists(e, missing_text), F.lit("missing_text")))
+    exact = F.when(F.exists(e, has_number), F.try_variant_get(F.try_parse_json(numbers_as_strings(value)), "$",
+                                                              "array<variant>"))
+    pairs = F.transform(e, lambda r, i: F.struct(r.alias("value"), F.get(exact, i).alias("exact")))
     return (df.withColumn("reason", reason)
-            .withColumn("_elems", F.when(F.col("reason").isNull(), e))
+            .withColumn("_elems", F.when(F.col("reason").isNull(), pairs))
             .drop("_e", "_ok_json"))
 
 
@@ -116,15 +151,20 @@ def records_of(parsed: DataFrame, fields: dict[str, str] | None = None,
     """One row per record of each valid parsed message.
 
     topic, partition, offset, pos (0-based), key, text and query, plus ``extra``
-    message columns. Numbers used as text read as their decimal form.
+    message columns. Numbers used as text keep the characters of the JSON.
     """
     fields = TEXT_FIELDS if fields is None else fields
     extra = extra or []
     ex = parsed.where(F.col("reason").isNull()).select(
         *COORDS, "key", *extra, F.posexplode("_elems").alias("pos", "_r"))
-    text = _text_field_of(F.col("topic"), F.col("_r"), fields, default, "string")
-    return ex.select(*COORDS, F.col("pos").cast("int").alias("pos"), "key", *extra,
-                     text.alias("text"), F.try_variant_get("_r", "$.query", "string").alias("query"))
+
+    def as_text(field) -> Column:
+        return F.when(_is_number(field("_r.value", "variant")), field("_r.exact", "string")).otherwise(
+            field("_r.value", "string"))
+
+    text = as_text(lambda record, kind: _text_field_of(F.col("topic"), F.col(record), fields, default, kind))
+    query = as_text(lambda record, kind: F.try_variant_get(record, "$.query", kind))
+    return ex.select(*COORDS, F.col("pos").cast("int").alias("pos"), "key", *extra, text.alias("text"), query.alias("query"))
 
 
 def explode_records(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -14,7 +14,9 @@ VALUES = [
     ('[{"snippet":"a"}]\n', None), ('\t[{"snippet":"a"}] \t', None), ('[{"snippet":"a","snippet":"b"}]', None),
     ('[{"snippet":"a"}] [1]', "malformed"), ('[{"snippet":"a"}]]', "malformed"), ('{"snippet":"a"} x', "malformed"),
     ('{"snippet":"a"}', "not_array"), ("3", "not_array"), ("[]", "empty"), ("[1]", "malformed"), ("", "malformed"),
-    ('[{"snippet":"a"}],"x":1', "malformed"), ("null", "not_array"), (None, "null"),
+    ('[{"snippet":"a"}],"x":1', "malformed"), ('[{"snippet":"a"}],"end of text":1', "malformed"),
+    ('[{"snippet":"a"}],"value":[{"snippet":"b"}]', "malformed"), ('[{"snippet":"a"}],[1', "malformed"),
+    ('[{"snippet":"a"}],1', "malformed"), ("null", "not_array"), (None, "null"),
 ]
 
 
@@ -26,9 +28,27 @@ def test_message_values(spark):
     assert got == {i: reason for i, (_, reason) in enumerate(VALUES)}
 
 
+def test_numbers_keep_their_characters(spark):
+    long = "12345678901234567890123456789012345678901234567890"
+    value = ('[{"snippet":1.50,"query":1e2},{"snippet":%s},{"snippet":"a \\"5\\" \\\\","query":7},'
+             '{"snippet":-0.0,"query":{"n":1}},{"snippet":"6","query":null}]' % long)
+    df = spark.createDataFrame([("post-requests", 0, 1, value.encode())], "topic string, partition int, offset long, value binary")
+    df = df.selectExpr("*", "binary('k') key", "timestamp'2026-03-01' timestamp", "0 timestampType")
+    rows = msg.explode_records(df).orderBy("pos").select("text", "query").collect()
+    assert [tuple(r) for r in rows] == [("1.50", "1e2"), (long, None), ('a "5" \\', "7"), ("-0.0", '{"n":1}'), ("6", None)]
+
+
+@pytest.mark.parametrize("raw, text", [
+    (b"a\xe2\x82b", "a\ufffd\ufffdb"), (b"\xff\xf0\x9f\x98\x80", "\ufffd\U0001f600"), (b"\xed\xa0\x80", "\ufffd" * 3),
+    (b"\xc3\xa9\n", "\u00e9\n"), (b"", ""), (b"\xc3", "\ufffd"), (None, None)])
+def test_bytes_outside_valid_sequences(spark, raw, text):
+    df = spark.createDataFrame([(raw,)], "b binary")
+    assert df.select(msg.decode_utf8(F.col("b"))).first()[0] == text
+
+
 def test_reply_bodies(spark):
     body = json.dumps({"response": "fine"})
-    bodies = [(body + "\n", "fine"), (body + " {}", None), (body + "}", None), ("[" + body + "]", None), (None, None)]
+    bodies = [(body + ',"end of text":1', None), (body + ',"value":' + body, None), (body + "\n", "fine"), (body + " {}", None), (body + "}", None), ("[" + body + "]", None), (None, None)]
     df = spark.createDataFrame([(i, b) for i, (b, _) in enumerate(bodies)], "i long, body string")
     rows = df.select("i", pr.extract_reply("body", F.lit("completion")).alias("r")).orderBy("i").collect()
     assert [r["r"] for r in rows] == [want for _, want in bodies]
@@ -38,6 +58,9 @@ def test_reply_bodies(spark):
     ("good confident score : 0.9.", ("good", 0.9)),
     ("{'sentiment':'good'} {'sentiment':'bad','confident_score':0.9}", ("bad", 0.9)),
     ("{'confident_score': '0.4', 'sentiment': 'Neutral'}", ("neutral", 0.4)),
+    ("{'sentiment': 'good', 'confident_score': '0.9d'}", (None, None)),
+    ("{'sentiment': 'good', 'confident_score': '0x1p-1'}", (None, None)),
+    ("{'sentiment': 'good', 'confident_score': '9e-1'}", ("good", 0.9)),
     ("{'sentiment':'good'} and {'confident_score':0.9}", (None, None)),
 ])
 def test_verdicts(spark, reply, want):
