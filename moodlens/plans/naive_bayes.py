@@ -286,21 +286,29 @@ def train_polarity_model_job(spark: SparkSession, root: str, model_name: str = "
     return round_doubles(out)
 
 
-def log_run(spark: SparkSession, root: str) -> DataFrame:
-    """Train once into a fresh store, append the run to its log and return the log."""
-    store, runs, quarantine = training_folder(spark)
-    train_polarity_model(spark, table(spark, root, "labelled_posts"), stop_words(spark, root), store, runs,
-                         quarantine, experiment="polarity", run_name="baseline", tag="baseline")
+def log_run(spark: SparkSession, root: str, store: str | None = None, experiment: str = "polarity",
+            run_name: str = "baseline", tag: str = "baseline") -> DataFrame:
+    """Train the next version, append the run to the log of the folder ``store`` and return the whole log.
+
+    Without a folder, a new one is made.
+    """
+    models, runs, quarantine = training_folder(spark, store)
+    train_polarity_model(spark, table(spark, root, "labelled_posts"), stop_words(spark, root), models, runs,
+                         quarantine, experiment=experiment, run_name=run_name, tag=tag)
     return round_doubles(spark.read.parquet(runs))
 
 
-def save_model_version(spark: SparkSession, root: str, model_name: str = "polarity-nb") -> DataFrame:
-    """Fit on the whole valid corpus, store it as the next version, and read that version back."""
-    store, _, _ = training_folder(spark)
+def save_model_version(spark: SparkSession, root: str, model_name: str = "polarity-nb",
+                       store: str | None = None) -> DataFrame:
+    """Fit on the whole valid corpus, store it as the next version, and read that version back.
+
+    The version goes to the folder ``store``, or to a new one.
+    """
+    models, _, _ = training_folder(spark, store)
     words = stop_words(spark, root)
     model = fit_model(_valid(spark, root), words)
-    version = store.save(model_name, model.weights, model.logprior, {"source": "labelled_posts"})
-    return store.load_table(model_name, version)
+    version = models.save(model_name, model.weights, model.logprior, {"source": "labelled_posts"})
+    return models.load_table(model_name, version)
 
 
 def cross_validate_naive_bayes(spark: SparkSession, root: str, k: int = 5, seed: int = 20) -> DataFrame:

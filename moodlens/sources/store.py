@@ -3,11 +3,17 @@
 ``versions`` holds one statistics row per (model_name, version): logprior,
 registration time, stage, training parameters and the input/output schema;
 ``weights`` holds one row per (model_name, version, token). A folder store
-writes both as Parquet partitioned by model name and version: the weights
-first, into a fresh attempt folder, then the statistics row naming that
-attempt. Readers list versions from the statistics table and read only the
-named attempt's weights, so they never see a half-written version, and a save
-that failed midway leaves files that are never read (nothing is deleted).
+writes the weights first, into a fresh attempt folder, then claims the next
+version number, and last writes the statistics row naming that attempt. Readers
+list versions from the statistics table and read only the named attempt's
+weights, so they never see a half-written version, and a save that failed midway
+leaves files that are never read (nothing is deleted).
+
+Several jobs may save at once. A saver writes its claim to a number and then
+reads all claims to it. Of two savers, the one that read first may miss the
+other's claim, but then the other sees its; so at most one of them finds itself
+alone and takes the number. The others withdraw and try again. This needs a file
+system that lists a file once it is written, and no locks.
 
 The standard ``model_versions`` and ``model_weights`` tables form a read-only
 store with the same shape.
@@ -17,8 +23,10 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import time
 import uuid
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +44,10 @@ VERSIONS_SCHEMA = T.StructType(list(MODEL_VERSIONS.fields) + [
 ])
 STAGES_SCHEMA = T.StructType([T.StructField("model_name", T.StringType()), T.StructField("version", T.IntegerType()),
                               T.StructField("stage", T.StringType()), T.StructField("decided", T.LongType())])
-WEIGHTS_SCHEMA = T.StructType(list(MODEL_WEIGHTS.fields) + [T.StructField("attempt", T.StringType())])
+WEIGHTS_SCHEMA = "token string, weight double, model_name string, attempt string"
+CLAIMS_SCHEMA = "withdrawn boolean, model_name string, version int, claim string"
+# After so many tries the savers ahead count as failed, and their numbers stay unused.
+_PATIENCE = 60
 
 # Schemas recorded with every stored version: what scoring reads and returns.
 SCORING_INPUT = T.StructType([T.StructField("text", T.StringType())])
@@ -74,7 +85,12 @@ class ModelStore:
         """
         return cls(spark, None, None, folder=folder, extends=extends)
 
-    def _read(self, sub: str, schema: T.StructType) -> DataFrame:
+    def _write(self, rows: DataFrame, sub: str, **key) -> None:
+        """Write rows into a folder of their own, so that writers never share a commit."""
+        folder = [f"{name}={quote(str(value), safe='')}" for name, value in key.items()]
+        rows.write.mode("append").parquet(os.path.join(self.folder, sub, *folder))
+
+    def _read(self, sub: str, schema: T.StructType | str) -> DataFrame:
         path = os.path.join(self.folder, sub)
         try:
             found = self.spark.read.schema(schema).option("basePath", path).parquet(path)
@@ -83,12 +99,12 @@ class ModelStore:
             if is_missing_path(e):
                 return self.spark.createDataFrame([], schema)
             raise
-        return found.select(*schema.fieldNames())
+        return found
 
     def versions(self) -> DataFrame:
         if self.folder is None:
             return self._versions
-        found = self._read("versions", VERSIONS_SCHEMA)
+        found = self._read("versions", VERSIONS_SCHEMA).select(*VERSIONS_SCHEMA.fieldNames())
         if self._extends:
             found = found.unionByName(self._extends.versions(), allowMissingColumns=True)
         decided = (self._read("stages", STAGES_SCHEMA).groupBy("model_name", "version")
@@ -99,7 +115,7 @@ class ModelStore:
     def weights(self) -> DataFrame:
         if self.folder is not None:
             committed = self.versions().select("model_name", "version", "attempt")
-            own = (self._read("weights", WEIGHTS_SCHEMA).join(committed, ["model_name", "version", "attempt"])
+            own = (self._read("weights", WEIGHTS_SCHEMA).join(committed, ["model_name", "attempt"])
                    .select(*MODEL_WEIGHTS.fieldNames()))
             return own.unionByName(self._extends.weights()) if self._extends else own
         return self._weights
@@ -159,31 +175,49 @@ class ModelStore:
 
     def set_stage(self, name: str, version: int, stage: str) -> None:
         """Record a new stage of a version; the latest decision counts."""
-        (self.spark.createDataFrame([(name, version, stage, time.time_ns())], STAGES_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(os.path.join(self.folder, "stages")))
+        decision = self.spark.createDataFrame([(name, version, stage, time.time_ns())], STAGES_SCHEMA)
+        self._write(decision.coalesce(1), "stages", decision=uuid.uuid4().hex)
+
+    def _claim(self, name: str) -> int:
+        """A version number that no other saver gets."""
+        for tries in range(2 * _PATIENCE):
+            claims = self._read("claims", CLAIMS_SCHEMA).where(F.col("model_name") == name)
+            version = self.next_version(name)
+            if tries >= _PATIENCE:
+                version = max(version, (claims.agg(F.max("version")).first()[0] or 0) + 1)
+            mine = uuid.uuid4().hex
+
+            def write(withdrawn: bool) -> None:
+                self._write(self.spark.createDataFrame([(withdrawn,)], "withdrawn boolean").coalesce(1), "claims",
+                            model_name=name, version=version, claim=mine)
+
+            write(False)
+            rivals = (self._read("claims", CLAIMS_SCHEMA)
+                      .where((F.col("model_name") == name) & (F.col("version") == version) & (F.col("claim") != mine))
+                      .groupBy("claim").agg(F.bool_or("withdrawn").alias("withdrawn")).where("not withdrawn"))
+            if rivals.isEmpty():
+                return version
+            write(True)
+            time.sleep(random.uniform(0.1, 1.0))
+        raise TimeoutError(f"no free version number for model {name!r}")
 
     def save(self, name: str, fitted: DataFrame, logprior: float, params: dict | None = None,
              stage: str = "staging") -> int:
         """Store ``fitted`` (token, weight) as the next version of ``name``; return it.
 
-        Weights are written first; the version becomes visible when its
-        statistics row is written.
+        The version becomes visible when its statistics row is written, after
+        its weights. Savers at the same time get different versions.
         """
         if self.folder is None:
             raise PermissionError("this store is read-only")
-        version = self.next_version(name)
         attempt = uuid.uuid4().hex
-        (fitted.select(F.lit(name).alias("model_name"), F.lit(version).cast("int").alias("version"),
-                       F.lit(attempt).alias("attempt"), "token", F.col("weight").cast("double").alias("weight"))
-         .write.mode("append").partitionBy("model_name", "version", "attempt")
-         .parquet(os.path.join(self.folder, "weights")))
+        self._write(fitted.select("token", F.col("weight").cast("double").alias("weight")), "weights",
+                    model_name=name, attempt=attempt)
+        version = self._claim(name)
         stats = self.spark.createDataFrame(
-            [(name, version, float(logprior), stage, json.dumps(params or {}, sort_keys=True),
-              SCORING_INPUT.json(), SCORING_OUTPUT.json(), attempt)],
-            "model_name string, version int, logprior double, stage string, params string, "
-            "input_schema string, output_schema string, attempt string")
-        (stats.select("model_name", "version", "logprior", F.current_timestamp().alias("registered_at"),
-                      "stage", "params", "input_schema", "output_schema", "attempt")
-         .coalesce(1).write.mode("append").partitionBy("model_name", "version")
-         .parquet(os.path.join(self.folder, "versions")))
+            [(float(logprior), stage, json.dumps(params or {}, sort_keys=True), SCORING_INPUT.json(),
+              SCORING_OUTPUT.json(), attempt)],
+            "logprior double, stage string, params string, input_schema string, output_schema string, attempt string")
+        self._write(stats.withColumn("registered_at", F.current_timestamp()).coalesce(1), "versions",
+                    model_name=name, version=version)
         return version
