@@ -26,13 +26,13 @@ _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))
 _UTF8_PIECES = (r"(?s)[\x00-\x7F]+|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
                 r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}"
                 r"|\xF4[\x80-\x8F][\x80-\xBF]{2}|.")
-_REPLACEMENT = "\ufffd".encode().decode("latin-1")
 
 
-def decode_utf8(c: Column) -> Column:
-    """Bytes to text; each byte outside a valid UTF-8 sequence becomes U+FFFD, null stays null."""
+def decode_utf8(c: Column, stray: str = "\ufffd") -> Column:
+    """Bytes to text; ``stray`` replaces each byte outside a valid UTF-8 sequence, null stays null."""
     pieces = F.regexp_extract_all(F.decode(c, "ISO-8859-1"), F.lit(_UTF8_PIECES), F.lit(0))
-    mended = F.transform(pieces, lambda p: F.when((F.length(p) == 1) & (p >= "\x80"), _REPLACEMENT).otherwise(p))
+    mended = F.transform(pieces, lambda p: F.when((F.length(p) == 1) & (p >= "\x80"), stray.encode().decode("latin-1"))
+                         .otherwise(p))
     return (F.when(F.is_valid_utf8(c.cast("string")), c.cast("string"))
             .otherwise(F.encode(F.array_join(mended, ""), "ISO-8859-1").cast("string")))
 
