@@ -54,6 +54,8 @@ _RANGES = [("wide", 0x800, 0xFFFF), ("syllabic", 0x700, 0x10FF), ("syllabic", 0x
            ("vietnamese", 0x102, 0x103), ("vietnamese", 0x110, 0x111), ("vietnamese", 0x1A0, 0x1A1),
            ("vietnamese", 0x1AF, 0x1B0)]
 _NAMES = list(BANDS)
+# Chinese, Japanese, Thai, Lao, Khmer and Burmese texts have few spaces or none.
+_UNSPACED = ["wide", "syllabic"]
 # The script that a character's first two UTF-8 bytes tell.
 _SCRIPT_OF = np.zeros(1 << 16, np.uint8)
 for _name, _first, _last in _RANGES:
@@ -151,7 +153,8 @@ def base_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
             "n_dup_lines": dup_lines, "n_repeat_words": repeat_words, "script": script}
 
 
-def score_quality(docs: DataFrame, vocabulary_path: str | None = None, bands: dict | None = None) -> DataFrame:
+def score_quality(docs: DataFrame, vocabulary_path: str | None = None, bands: dict | None = None,
+                  min_unspaced_chars: int | None = None) -> DataFrame:
     """Judge every document by its base counts and by the fertility of a tokenizer.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. The
@@ -161,7 +164,9 @@ def score_quality(docs: DataFrame, vocabulary_path: str | None = None, bands: di
     chars_per_token, byte_share, mark_share, entropy and kept. A document fails the base
     rules with fewer than 50 words or with more than half of its words in
     repeated 3-word windows. A null or empty text has no words and fails.
-    Repeated rows are judged each; an empty table gives an empty result.
+    With ``min_unspaced_chars``, so many characters of a script that may do
+    without spaces make up for missing words in base_failed and kept. Repeated
+    rows are judged each; an empty table gives an empty result.
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     bands = bands or BANDS
@@ -182,7 +187,10 @@ def score_quality(docs: DataFrame, vocabulary_path: str | None = None, bands: di
                 measured = {"chars_per_token": base["word_chars"] / np.maximum(tokens, 1),
                             "byte_share": fallback / np.maximum(tokens, 1),
                             "mark_share": marks / np.maximum(tokens, 1), "entropy": entropy.astype(float)}
-                failed = (base["n_words"] < MIN_WORDS) | (
+                short = base["n_words"] < MIN_WORDS
+                if min_unspaced_chars is not None:
+                    short &= ~np.isin(base["script"], _UNSPACED) | (base["word_chars"] < min_unspaced_chars)
+                failed = short | (
                     100 * base["n_repeat_words"] > MAX_REPEAT_PERCENT * base["n_words"])
                 kept = ~failed
                 for script, ranges in bands.items():
