@@ -18,13 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodlens.llm.vectors import exact_products
+
 BLOCK_VECTORS = 4096
 _QUERIES_AT_ONCE = 256
-_EXACT_BELOW = float(1 << 53)
+# Sums and norms are rounded; bounds get this share more.
+_ROOM = 1e-9
 
 
 def _quantise(scale: int):
-    """Vectors as little-endian 64-bit integers; those with a null or non-finite component are left out."""
+    """Vectors as whole numbers in little-endian doubles; those with a null or non-finite component are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, vectors, flags = [], [], []
@@ -33,9 +36,9 @@ def _quantise(scale: int):
                 if vec_id is None or values is None or values.null_count:
                     continue
                 x = np.floor(scale * values.to_numpy(zero_copy_only=False).astype(np.float64))
-                if np.isfinite(x).all() and (np.abs(x) < _EXACT_BELOW).all():
+                if np.isfinite(x).all():
                     ids.append(vec_id)
-                    vectors.append(x.astype("<i8").tobytes())
+                    vectors.append(x.astype("<f8").tobytes())
                     flags.append(bool(asked))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(vectors, pa.binary()), pa.array(flags, pa.bool_())],
@@ -60,30 +63,24 @@ class ImpactIndex:
         """(query id, candidate ids, exact scores) of each query's best k, ties to the smaller id."""
         queries = queries.astype(np.float64)
         norms = np.sqrt((queries ** 2).sum(axis=1))[:, None]
+        whole = np.sqrt((self.vectors ** 2).sum(axis=1))
         own = self.ids[None, :] == query_ids[:, None]
         scores = np.where(own, -np.inf, 0.0)
         keep = min(k, len(self.ids)) - 1
         possible = ~own
         for segment, rest in self.segments:
             scores += queries @ segment
-            # One unit more than the bound covers the rounding of the norms.
-            slack = norms * rest + 1
+            slack = norms * (rest + _ROOM * whole) + 1
             kth = -np.partition(-(scores - slack), keep, axis=1)[:, keep: keep + 1]
             possible = (scores + slack >= kth) & ~own
             if possible.sum() <= 4 * k * len(queries):
                 break
         for i, query_id in enumerate(query_ids):
             member = np.flatnonzero(possible[i])
-            exact = self._exact(self.vectors[member], queries[i])
-            best = np.argsort(-exact, kind="stable")[:k]
+            exact = exact_products(self.vectors[member], queries[i])
+            best = np.argsort(~exact, kind="stable")[:k]  # ~x falls as x rises, without overflow
             yield query_id, self.ids[member[best]], exact[best]
 
-    @staticmethod
-    def _exact(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-        if np.abs(vectors).max(initial=0) * np.abs(query).sum() < _EXACT_BELOW:
-            return (vectors @ query).astype(np.int64)  # whole numbers below 2**53 add up exactly
-        return np.array([sum(int(a) * int(b) for a, b in zip(v, query)) for v in vectors], object)
-
 
 def _search_blocks(k: int):
     """Rows arrive sorted by block and width, a block's candidates before the queries put to it."""
@@ -98,7 +95,7 @@ def _search_blocks(k: int):
                     continue
                 if key != (blocks[a], widths[a]):
                     key, index, held = (blocks[a], widths[a]), None, []
-                part = np.frombuffer(b"".join(vectors[a:b]), "<i8").reshape(b - a, -1)
+                part = np.frombuffer(b"".join(vectors[a:b]), "<f8").reshape(b - a, -1)
                 if not asks[a]:
                     held.append((ids[a:b], part))
                     continue
@@ -125,7 +122,9 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     rank (from 1), vec_id and score (long); ties go to the smaller vec_id, and
     fewer than k candidates are all returned. Vectors that are null or hold a
     null or non-finite component take no part; only vectors of equal length
-    are compared. Rows that repeat a vec_id count once.
+    are compared. Rows that repeat a vec_id count once, other columns are ignored,
+    an empty table gives an empty result, and a score beyond 64 bits counts as the
+    nearest long.
     """
     ready = (vectors.select(F.col("vec_id").cast("long"), "embedding", is_query.alias("asked"))
              .mapInArrow(_quantise(scale), "vec_id long, vector binary, asked boolean")
