@@ -100,6 +100,13 @@ class Fertility:
         return len(ids), int(counts[self._bytes].sum()), int(counts[self._marks].sum()), float(-(share * np.log2(share)).sum())
 
 
+def _fertility(path: str) -> Fertility:
+    """The worker's own copy: a function nested in another would get a new, empty table with every task."""
+    if path not in _vocabularies:
+        _vocabularies[path] = Fertility(path)
+    return _vocabularies[path]
+
+
 def _duplicates(row: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values occur more than once in their row, and which of them are not the first there."""
     key = mix(hashes + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -172,9 +179,7 @@ def score_quality(docs: DataFrame, vocabulary_path: str | None = None, bands: di
     bands = bands or BANDS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if path not in _vocabularies:
-            _vocabularies[path] = Fertility(path)
-        fertility = _vocabularies[path]
+        fertility = _fertility(path)
         for batch in batches:
             data, offsets = byte_column(batch, "text")
             for a, b in chunks(offsets):
