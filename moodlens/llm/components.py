@@ -27,6 +27,14 @@ def _contract(edges: DataFrame, among_smaller: bool) -> DataFrame:
     return moved.where("high > low").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every vertex hangs on one that hangs on none: nothing is left to contract."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("high").alias("vertex"), F.lit(1).alias("hangs")),
+                                          F.struct(F.col("low").alias("vertex"), F.lit(0).alias("hangs"))))).select("col.*")
+    return (ends.groupBy("vertex").agg(F.sum("hangs").alias("hangs"), F.min("hangs").alias("least"))
+            .where("hangs > 1 or (hangs = 1 and least = 0)").isEmpty())
+
+
 def component_labels(links: DataFrame) -> DataFrame:
     """(vertex, component) for every vertex of ``links`` (columns a, b), the component being its smallest vertex.
 
@@ -37,10 +45,6 @@ def component_labels(links: DataFrame) -> DataFrame:
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
                    .distinct(), "links")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("high").alias("vertex"), F.col("low").alias("component"))
-        before = state
+    while not _settled(edges):
         edges = stored(_contract(_contract(edges, False), True), "links")
+    return edges.select(F.col("high").alias("vertex"), F.col("low").alias("component"))
