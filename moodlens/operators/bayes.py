@@ -149,6 +149,72 @@ def score_texts(docs: DataFrame, id_cols: list[str], text_col: str, model: Naive
     return agg.select(*id_cols, score.cast("double").alias("score"))
 
 
+def joint_weights(models: list[NaiveBayesModel]) -> DataFrame:
+    """token, weights: each token once, with its weight under every model (null where unknown)."""
+    rows = None
+    for i, model in enumerate(models):
+        one = model.weights_for_join().select("token", *[F.col("weight").alias(f"w{j}") if i == j
+                                                         else F.lit(None).cast("double").alias(f"w{j}")
+                                                         for j in range(len(models))])
+        rows = one if rows is None else rows.unionByName(one)
+    sums = rows.groupBy("token").agg(*[F.sum(f"w{j}").alias(f"w{j}") for j in range(len(models))])
+    return sums.select("token", F.array(*[f"w{j}" for j in range(len(models))]).alias("weights"))
+
+
+def score_with_each(docs: DataFrame, id_cols: list[str], text_col: str, weights: DataFrame, logpriors: list[float],
+                    stop_words: list[str], profile: str = "serve") -> DataFrame:
+    """ids, scores: the score that :func:`score_texts` gives under each of several models, in one pass.
+
+    ``weights`` has each token once with an array of weights, so a frequent
+    token meets one row however many models know it.
+    """
+    toks = docs.select(*id_cols, F.col(text_col).isNotNull().alias("_has_text"),
+                       F.explode_outer(model_tokens(F.col(text_col), profile, stop_words)).alias("token"))
+    sums = toks.join(weights, "token", "left").groupBy(*id_cols).agg(
+        F.bool_and("_has_text").alias("_has_text"),
+        *[F.sum(F.get("weights", F.lit(i))).alias(f"_sum{i}") for i in range(len(logpriors))])
+    scores = F.array(*[F.lit(float(p)) + F.coalesce(F.col(f"_sum{i}"), F.lit(0.0)) for i, p in enumerate(logpriors)])
+    return sums.select(*id_cols, F.when(F.col("_has_text"), scores).alias("scores"))
+
+
+def scores_without_own_text(valid: DataFrame, stop_words: list[str]) -> DataFrame:
+    """text, score: each distinct text scored by the model fitted on all rows with a different text.
+
+    No model is fitted per text: what a text adds to the counts of its own
+    tokens is subtracted again. Texts without which a class has no rows are
+    left out. ``valid`` needs post_id, text and class; a post has one text.
+    """
+    totals = token_totals(valid, stop_words)
+    whole = corpus_stats(totals).select(F.struct("v", "n_pos", "n_neg")).scalar()
+    rows = valid.agg(F.struct(F.count_if(F.col("class") == 1).alias("pos"),
+                              F.count_if(F.col("class") == 0).alias("neg"))).scalar()
+    texts = valid.groupBy("text").agg(F.min("post_id").alias("doc"), F.count_if(F.col("class") == 1).alias("d_pos"),
+                                      F.count_if(F.col("class") == 0).alias("d_neg"))
+    # Learned occurrences count for the model, read ones for the score: the cleaning profiles differ.
+    marked = lambda profile, learned: F.transform(
+        model_tokens(F.col("text"), profile, stop_words),
+        lambda t: F.struct(t.alias("token"), F.lit(int(learned)).alias("learned"), F.lit(int(not learned)).alias("read")))
+    own = (texts.select("doc", "d_pos", "d_neg", F.explode_outer(F.concat(marked("train", True), marked("serve", False))))
+           .select("doc", "d_pos", "d_neg", "col.*").groupBy("doc", "d_pos", "d_neg", "token")
+           .agg(F.sum("learned").alias("learned"), F.sum("read").alias("read")))
+    rest = {c: F.col(f"f_{c}") - F.col(f"d_{c}") * F.col("learned") for c in ("pos", "neg")}
+    known = rest["pos"] + rest["neg"] > 0
+    sums = own.join(totals, "token", "left").groupBy("doc", "d_pos", "d_neg").agg(
+        F.coalesce(F.sum("learned"), F.lit(0)).alias("learned"),
+        F.count_if(F.col("f_pos").isNotNull() & ~known).alias("vanished"),
+        F.coalesce(F.sum(F.when(known, F.col("read"))), F.lit(0)).alias("read"),
+        F.coalesce(F.sum(F.when(known, F.col("read") * (F.log(rest["pos"] + 1.0) - F.log(rest["neg"] + 1.0)))),
+                   F.lit(0.0)).alias("ratios"))
+    size = {c: F.log((whole[f"n_{c}"] - F.col(f"d_{c}") * F.col("learned") + whole["v"] - F.col("vanished"))
+                     .cast("double")) for c in ("pos", "neg")}
+    left = {c: rows[c] - F.col(f"d_{c}") for c in ("pos", "neg")}
+    # Without a known token the sizes do not matter, and may be 0.
+    tokens = F.when(F.col("read") > 0, F.col("ratios") - F.col("read") * (size["pos"] - size["neg"])).otherwise(0.0)
+    scored = (sums.where((left["pos"] > 0) & (left["neg"] > 0))
+              .select("doc", (F.log(left["pos"].cast("double")) - F.log(left["neg"].cast("double")) + tokens).alias("score")))
+    return texts.select("text", "doc").join(scored, "doc").select("text", "score")
+
+
 def distinct_posts(posts: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per post_id (copies of a post are identical)."""
     cols = cols or ["post_id", "text"]
