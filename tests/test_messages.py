@@ -2,7 +2,10 @@
 
 import json
 
+import pytest
+
 from moodlens.operators import messages as msg
+from moodlens.plans import messages
 from moodlens.sources.tables import TOPIC_MESSAGES
 
 # Message values below are made up for the test, including the malformed ones.
@@ -70,3 +73,18 @@ def test_invalid_utf8_key_decodes_with_replacement(spark):
     rows = [(b"\xff\xfegadgets", b'[{"snippet":"x"}]', "post-requests", 0, 0, None, 0)]
     df = spark.createDataFrame(rows, TOPIC_MESSAGES)
     assert msg.decode_messages(df).first()["key"] == b"\xff\xfegadgets".decode("utf-8", "replace")
+
+
+@pytest.mark.parametrize("job", [
+    messages.explode_records,
+])
+def test_no_filter_repeats_the_parse(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" in plan
+    assert not [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter") and "parseJson" in line]
+
+
+def test_many_records_in_one_message(spark):
+    values = ["[" + ",".join(f'{{"snippet":{i}.50}}' for i in range(3000)) + "]"]
+    rows = msg.explode_records(_topic(spark, values)).select("pos", "text").collect()
+    assert sorted((r.pos, r.text) for r in rows) == [(i, f"{i}.50") for i in range(3000)]
