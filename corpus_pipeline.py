@@ -21,6 +21,8 @@ from moodlens.operators.messages import decode_utf8
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Below this probability a language is a guess.
 MIN_LANGUAGE_SCORE = 0.5
+# From this probability on, a recognised language outweighs a stored one.
+SURE_LANGUAGE_SCORE = 0.9
 # As long as 50 words, in scripts that put no spaces between words.
 MIN_UNSPACED_CHARS = 100
 
@@ -37,14 +39,26 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents written in a language, that is with at least one letter.
 
-    A recognised language fills a missing ``lang``; it stays null where the
-    language is a guess or no document has a label to learn from.
+    A recognised language fills a missing ``lang`` and, where it is sure,
+    replaces a wrong one; ``lang`` stays null where the language is a guess or no
+    document has a label to learn from. Stored languages that the model does not
+    recognise in most of their documents, such as very rare ones, are left alone.
     """
-    found = (identify_languages(docs, F.lit(True))
-             .where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-             .groupBy("doc_id").agg(F.max("lang_pred").alias("lang_pred")))
+    one_language = F.min("lang_pred") == F.max("lang_pred")
+    found = stored(identify_languages(docs, F.lit(True))
+                   .where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+                   .groupBy("doc_id").agg(F.max("lang_pred").alias("lang_pred"),
+                                          ((F.min("score") >= SURE_LANGUAGE_SCORE) & one_language).alias("sure")),
+                   "languages")
+    recognised = F.count_if(F.col("lang") == F.col("lang_pred"))
+    well_known = (docs.select("doc_id", "lang").where("lang is not null").join(found, "doc_id", "left")
+                  .groupBy("lang").agg((2 * recognised > F.count("*")).alias("well_known")))
+    wrong = F.col("well_known") & F.col("sure")
+    # The table of languages has a row each.
     return (docs.select(COLUMNS).where(F.col("text").rlike(r"\p{L}")).join(found, "doc_id", "left")
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS))
+            .join(F.broadcast(well_known), "lang", "left")
+            .withColumn("lang", F.when(wrong, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred")))
+            .select(COLUMNS))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -66,8 +80,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Power-of-two training sequences of all documents; a null text counts as empty."""
-    return pack_documents(docs, encode_special_tokens=False)
+    """Power-of-two training sequences of all documents, each with its language; a null text counts as empty.
+
+    Training mixes languages in chosen shares by drawing sequences by ``lang``.
+    """
+    return pack_documents(docs, encode_special_tokens=False, carried=("lang",))
 
 
 STAGES = [

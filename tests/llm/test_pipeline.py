@@ -73,3 +73,19 @@ def test_replacement_characters_outlive_a_cut(spark):
     # The last letters before the shared passage end in the same byte, which goes with the passage.
     rows = [(1, "\ufffd one é" + prose(3, 40), "en"), (2, "\ufffd two ĩ" + prose(3, 40), "en"), (3, None, None), (4, " ", None)]
     assert after(spark, rows, "repeated passages") == [rows[0], (2, "\ufffd two ", "en")]
+
+
+def test_sequences_carry_the_recognised_language(spark):
+    # Made-up prose in two languages; one label is missing, one is wrong and one is of a language seen once.
+    german = "das haus und der garten sind heute schön wir gehen über die straße zum markt kaufen brot für kinder".split()
+    draw = random.Random(5)
+    rows = [(i, prose(i), "en") for i in range(200)]
+    rows += [(i, " ".join(draw.choice(german) for _ in range(90)), "de") for i in range(200, 400)]
+    rows[250], rows[260] = (250, rows[250][1], None), (260, rows[260][1], "en")
+    rows[3] = (3, "Αυτό είναι ένα κείμενο.", "el")
+    docs = spark.createDataFrame([(*r, "web", len(r[1])) for r in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for name in ("language identification", "packing"):
+        docs = dict(STAGES)[name](spark, docs, "")
+    got = {r.doc_id: r.lang for r in docs.select("doc_id", "lang").distinct().collect()}
+    assert got == {i: "el" if i == 3 else "en" if i < 200 else "de" for i in range(400)}
