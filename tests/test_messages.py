@@ -5,7 +5,7 @@ import json
 import pytest
 
 from moodlens.operators import messages as msg
-from moodlens.plans import messages
+from moodlens.plans import messages, review
 from moodlens.sources.tables import TOPIC_MESSAGES
 
 # Message values below are made up for the test, including the malformed ones.
@@ -77,6 +77,7 @@ def test_invalid_utf8_key_decodes_with_replacement(spark):
 
 @pytest.mark.parametrize("job", [
     messages.explode_records,
+    review.hashtag_mood_changes,
 ])
 def test_no_filter_repeats_the_parse(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
