@@ -78,6 +78,7 @@ def test_invalid_utf8_key_decodes_with_replacement(spark):
 @pytest.mark.parametrize("job", [
     messages.explode_records,
     review.hashtag_mood_changes,
+    messages.vocabulary_coverage,
 ])
 def test_no_filter_repeats_the_parse(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
