@@ -79,6 +79,7 @@ def test_invalid_utf8_key_decodes_with_replacement(spark):
     messages.explode_records,
     review.hashtag_mood_changes,
     messages.vocabulary_coverage,
+    messages.label_shares,
 ])
 def test_no_filter_repeats_the_parse(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
