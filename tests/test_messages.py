@@ -80,6 +80,7 @@ def test_invalid_utf8_key_decodes_with_replacement(spark):
     review.hashtag_mood_changes,
     messages.vocabulary_coverage,
     messages.label_shares,
+    messages.label_drift_by_day,
 ])
 def test_no_filter_repeats_the_parse(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
