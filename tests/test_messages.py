@@ -5,7 +5,7 @@ import json
 import pytest
 
 from moodlens.operators import messages as msg
-from moodlens.plans import messages, review
+from moodlens.plans import messages, naive_bayes, review
 from moodlens.sources.tables import TOPIC_MESSAGES
 
 # Message values below are made up for the test, including the malformed ones.
@@ -81,6 +81,7 @@ def test_invalid_utf8_key_decodes_with_replacement(spark):
     messages.vocabulary_coverage,
     messages.label_shares,
     messages.label_drift_by_day,
+    naive_bayes.lookup_counts,
 ])
 def test_no_filter_repeats_the_parse(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
