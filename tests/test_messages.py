@@ -86,6 +86,7 @@ def test_invalid_utf8_key_decodes_with_replacement(spark):
     messages.label_shares_by_key,
     messages.pack_records,
     messages.tag_with_key,
+    messages.approx_distinct_texts_per_key,
 ])
 def test_no_filter_repeats_the_parse(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
