@@ -4,9 +4,10 @@ import json
 
 import pytest
 
-from moodlens.operators import messages as msg
+from moodlens.operators import bayes, messages as msg
 from moodlens.plans import messages, naive_bayes, review
-from moodlens.sources.tables import TOPIC_MESSAGES
+from moodlens.sources.tables import TOPIC_MESSAGES, table
+from moodlens.streaming import scoring
 
 # Message values below are made up for the test, including the malformed ones.
 CASES = [
@@ -75,7 +76,17 @@ def test_invalid_utf8_key_decodes_with_replacement(spark):
     assert msg.decode_messages(df).first()["key"] == b"\xff\xfegadgets".decode("utf-8", "replace")
 
 
+def _parsed_requests(spark, root):
+    model = bayes.NaiveBayesModel(spark.createDataFrame([("good", 1.0)], "token string, weight double"), 0.0)
+    return msg.with_parsed(msg.decode_messages(table(spark, root, "topic_messages"))), model, ["the"]
+
+
+def answers(spark, root):
+    return scoring.responses(*_parsed_requests(spark, root))
+
+
 @pytest.mark.parametrize("job", [
+    answers,
     messages.explode_records,
     review.hashtag_mood_changes,
     messages.vocabulary_coverage,
