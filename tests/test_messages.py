@@ -85,8 +85,13 @@ def answers(spark, root):
     return scoring.responses(*_parsed_requests(spark, root))
 
 
+def hourly_counts(spark, root):
+    return scoring.window_counts(*_parsed_requests(spark, root))
+
+
 @pytest.mark.parametrize("job", [
     answers,
+    hourly_counts,
     messages.explode_records,
     review.hashtag_mood_changes,
     messages.vocabulary_coverage,
