@@ -40,6 +40,12 @@ def test_reasons(spark):
     assert [got[i] for i in range(len(CASES))] == [c[1] for c in CASES]
 
 
+def test_an_element_that_is_no_object_outweighs_a_missing_text(spark):
+    df = _topic(spark, ['[{"query":"q"},1]', '[null,"a"]', '[null,{"snippet":"a"}]'])
+    assert {r["offset"]: r["reason"] for r in msg.split_invalid(df).collect()} == {
+        0: "malformed", 1: "malformed", 2: "missing_text"}
+
+
 def test_relay_topic_uses_text_field(spark):
     df = _topic(spark, ['[{"text":"a"}]', '[{"snippet":"a"}]'], topic="relay-requests")
     got = {r["offset"]: r["reason"] for r in msg.split_invalid(df).collect()}
@@ -70,6 +76,11 @@ def test_dedupe_keeps_one_copy(spark):
     assert msg.dedupe(df.unionByName(df).unionByName(df)).count() == 2
 
 
+def test_few_messages_still_reach_every_part(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert msg.dedupe(_topic(spark, ['[{"snippet":"a"}]'] * 50)).rdd.getNumPartitions() == parts
+
+
 def test_invalid_utf8_key_decodes_with_replacement(spark):
     rows = [(b"\xff\xfegadgets", b'[{"snippet":"x"}]', "post-requests", 0, 0, None, 0)]
     df = spark.createDataFrame(rows, TOPIC_MESSAGES)
